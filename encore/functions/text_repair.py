@@ -20,6 +20,7 @@ import codecs
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LATIN1_ONLY = r"^[\x00-\xff]*$"
 
@@ -36,7 +37,7 @@ def repair_string(text):
         return text
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _repair_escaped(texts: pd.Series) -> pd.Series:
     present = texts.notna()
     out = pd.Series([None] * len(texts), index=texts.index, dtype=object)

@@ -18,13 +18,32 @@ _NEEDS = {
     "wide_streams": _MODELS[:6],
     "unmatched_fact_keys": _MODELS[:6],
 }
+for _panel in ("metric_series_latest", "consumer_lag_by_topic", "consumer_lag_by_partition",
+               "running_jobs", "ingest_rate_total", "ingest_rate_by_source",
+               "records_total_by_source", "ingest_rate_by_worker", "records_total_by_worker",
+               "cpu_load_by_process", "memory_by_process", "memory_breakdown"):
+    _NEEDS[_panel] = ["series_latest"]
+for _timing in ("ingest_latency", "late_arrivals_by_hour"):
+    _NEEDS[_timing] = ["latencies"]
 for _report in ("top_artists", "plays_per_hour", "plays_by_state", "tier_breakdown",
                 "active_users_over_time"):
     _NEEDS[_report] = _MODELS
 
 
 def sql_file(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in (_HERE, _HERE.parent / "sources"):
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(f"no reference SQL named {name}")
+
+
+def has_reference(name: str) -> bool:
+    try:
+        sql_file(name)
+        return True
+    except KeyError:
+        return False
 
 
 def reference_sql(name: str) -> str:

@@ -31,7 +31,7 @@ def message_map(value: Column) -> Column:
     ``from_json`` already gives NULL for arrays, scalars, ``null`` and broken
     text; the brace check also rejects an object followed by trailing text.
     """
-    text = F.trim(message_text(value), " \t\n\r")
+    text = F.trim(message_text(value), F.lit(" \t\n\r"))
     is_object = text.startswith("{") & text.endswith("}")
     return F.when(is_object, F.from_json(text, "map<string,string>"))
 
