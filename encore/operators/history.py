@@ -52,11 +52,14 @@ def value_runs(df: DataFrame, identity: list[str], tracked: str, ts: str,
     """
     ident = F.struct(*[F.col(c) for c in identity]).alias("_ident")
     chunk_micros = int(chunk_seconds) * 1_000_000
+    chunk = F.coalesce(F.floor(F.unix_micros(ts) / F.lit(chunk_micros)).cast("long"),
+                       F.lit(_NO_TIME_CHUNK).cast("long"))
+    # One shuffle on (identity, chunk) serves both the distinct and the chunk window;
+    # replays are a small share of rows, so a map-side distinct would save little.
     rows = (df.select(ident, F.col(tracked).alias("_v"), F.col(ts).alias("_ts"),
-                      *[F.col(c) for c in extra_keys])
-            .distinct()
-            .withColumn("_chunk", F.coalesce(F.floor(F.unix_micros("_ts") / F.lit(chunk_micros)).cast("long"),
-                                             F.lit(_NO_TIME_CHUNK).cast("long"))))
+                      *[F.col(c) for c in extra_keys], chunk.alias("_chunk"))
+            .repartition("_ident", "_chunk")
+            .distinct())
 
     in_chunk = Window.partitionBy("_ident", "_chunk").orderBy(_asc("_ts"), _asc("_v"))
     upto_time = (Window.partitionBy("_ident", "_chunk").orderBy(_asc("_ts"))

@@ -3,6 +3,8 @@
 Each save writes a complete new version folder and only then records it in
 an append-only manifest (``_manifest``), so readers of the previous version
 are never disturbed and a table is never overwritten while it is being read.
+Saves inside :meth:`WarehouseStore.batch` are published together by one
+manifest append, so a refresh switches all its tables at once.
 High-water marks of incremental builds live in the manifest too, apart from
 the table data.  Saved tables are also registered in the session catalog as
 ``<schema>.<name>`` pointing at their current version, for SQL users.
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,7 @@ class WarehouseStore:
         self.root = root.rstrip("/")
         self.register = register
         self._manifest = f"{self.root}/_manifest"
+        self._pending: list[tuple] | None = None
 
     def _entries(self) -> DataFrame | None:
         try:
@@ -70,17 +74,40 @@ class WarehouseStore:
         return self.spark.read.parquet(loc)
 
     def save(self, schema: str, name: str, df: DataFrame, mark=None) -> DataFrame:
-        """Write ``df`` as a new version, then switch to it; returns the saved table."""
+        """Write ``df`` as a new version, then switch to it; returns the saved table.
+
+        Inside :meth:`batch` the switch waits for the end of the batch.
+        """
         stamp = time.time_ns()
         location = f"{self.root}/{schema}/{name}/v{stamp}-{uuid.uuid4().hex[:6]}"
         df.write.parquet(location)
-        entry = self.spark.createDataFrame(
-            [(schema, name, location, mark, stamp)], _MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._manifest)
-        if self.register:
-            self._register(schema, name, location)
+        entry = (schema, name, location, mark, stamp)
+        if self._pending is not None:
+            self._pending.append(entry)
+        else:
+            self._publish([entry])
         return self.spark.read.parquet(location)
 
+    @contextmanager
+    def batch(self):
+        """Publish every save made inside the block with one manifest append."""
+        self._pending = []
+        try:
+            yield self
+            entries = self._pending
+        finally:
+            self._pending = None
+        self._publish(entries)
+
+    def _publish(self, entries: list[tuple]) -> None:
+        if not entries:
+            return
+        rows = self.spark.createDataFrame(entries, _MANIFEST_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self._manifest)
+        if self.register:
+            for schema, name, location, _, _ in entries:
+                self._register(schema, name, location)
+
     def _register(self, schema: str, name: str, location: str) -> None:
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")

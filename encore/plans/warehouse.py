@@ -325,18 +325,20 @@ def refresh_warehouse(spark: SparkSession, listens: DataFrame, songs: DataFrame,
     """Rebuild every dimension, then the fact, then the wide table, each replaced in full.
 
     Each later step reads the saved versions of the tables before it, which
-    also cuts the lineage between steps.  Returns (table_name, rows).
+    also cuts the lineage between steps; the seven new versions are published
+    together at the end.  Returns (table_name, rows).
     """
     built = build_dimensions(spark, listens, songs, state_codes, calendar_start, calendar_hours)
-    saved = Dimensions(
-        users=store.save("dim", "dim_users", built.users),
-        songs=store.save("dim", "dim_songs", built.songs),
-        artists=store.save("dim", "dim_artists", built.artists),
-        locations=store.save("dim", "dim_locations", built.locations),
-        calendar=store.save("dim", "dim_datetime", built.calendar),
-        calendar_start=calendar_start, calendar_hours=calendar_hours)
-    fact = store.save("analytics", "fact_streams", fact_streams(listens, saved))
-    wide = store.save("analytics", "wide_streams", wide_streams(fact, saved))
+    with store.batch():
+        saved = Dimensions(
+            users=store.save("dim", "dim_users", built.users),
+            songs=store.save("dim", "dim_songs", built.songs),
+            artists=store.save("dim", "dim_artists", built.artists),
+            locations=store.save("dim", "dim_locations", built.locations),
+            calendar=store.save("dim", "dim_datetime", built.calendar),
+            calendar_start=calendar_start, calendar_hours=calendar_hours)
+        fact = store.save("analytics", "fact_streams", fact_streams(listens, saved))
+        wide = store.save("analytics", "wide_streams", wide_streams(fact, saved))
     tables = [("dim_users", saved.users), ("dim_songs", saved.songs), ("dim_artists", saved.artists),
               ("dim_locations", saved.locations), ("dim_datetime", saved.calendar),
               ("fact_streams", fact), ("wide_streams", wide)]
