@@ -16,14 +16,20 @@ without a backslash, so those rows cost no Python work.
 from __future__ import annotations
 
 import codecs
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LATIN1_ONLY = r"^[\x00-\xff]*$"
 
+# Ship this module's code with each task, so Python workers need not have
+# the package installed to run the repair.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def repair_string(text):
     """Repair one Python string; returns the input when repair fails."""

@@ -38,6 +38,7 @@ class WarehouseStore:
         self.register = register
         self._manifest = f"{self.root}/_manifest"
         self._pending: list[tuple] | None = None
+        self._current: dict | None = None
 
     def _entries(self) -> DataFrame | None:
         try:
@@ -48,12 +49,17 @@ class WarehouseStore:
             raise
 
     def _latest(self, schema: str, name: str):
-        entries = self._entries()
-        if entries is None:
-            return None
-        rows = (entries.where((F.col("schema_name") == schema) & (F.col("table_name") == name))
-                .orderBy(F.col("committed_at").desc()).limit(1).collect())
-        return rows[0] if rows else None
+        """Current manifest entry of a table; the manifest is read once per store object."""
+        if self._current is None:
+            self._current = {}
+            entries = self._entries()
+            if entries is not None:
+                # One row per table: the small manifest reduced to its newest entries.
+                newest = entries.groupBy("schema_name", "table_name").agg(
+                    F.max_by(F.struct(*entries.columns), "committed_at").alias("e"))
+                for row in newest.select("e.*").collect():
+                    self._current[(row["schema_name"], row["table_name"])] = row.asDict()
+        return self._current.get((schema, name))
 
     def exists(self, schema: str, name: str) -> bool:
         return self._latest(schema, name) is not None
@@ -104,6 +110,11 @@ class WarehouseStore:
             return
         rows = self.spark.createDataFrame(entries, _MANIFEST_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(self._manifest)
+        if self._current is not None:
+            for schema, name, location, mark, stamp in entries:
+                self._current[(schema, name)] = {"schema_name": schema, "table_name": name,
+                                                 "location": location, "mark": mark,
+                                                 "committed_at": stamp}
         if self.register:
             for schema, name, location, _, _ in entries:
                 self._register(schema, name, location)
