@@ -34,8 +34,9 @@ from encore.operators.history import OPEN_END, value_runs
 USER_IDENTITY = ["userId", "firstName", "lastName", "gender"]
 CALENDAR_START = _dt.datetime(2025, 1, 1, 0, 0, 0)
 CALENDAR_HOURS = 37514
-# Largest lookup that may be broadcast to every task.
+# Largest lookup or dimension (rows) that may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+DIMENSION_BROADCAST_ROWS = 200_000
 
 DIM_USERS_COLUMNS = ["userKey", "userId", "firstName", "lastName", "gender", "level",
                      "registration", "rowActivationDate", "rowExpirationDate", "currentRow"]
@@ -166,6 +167,26 @@ class Dimensions:
     calendar_hours: int = CALENDAR_HOURS
 
 
+def shared_dimensions(dims: Dimensions, persist: bool = True,
+                      row_limit: int = DIMENSION_BROADCAST_ROWS) -> Dimensions:
+    """Dimensions ready to be joined by the fact and the wide table.
+
+    Each dimension is computed once (persisted, so the fact and the wide
+    table do not rebuild it) and its rows are counted; one within the limit
+    is broadcast, which makes the joins map-side with no shuffle of the
+    fact.  A larger one is left to a shuffle join, where adaptive execution
+    splits hot keys.
+    """
+    def ready(df: DataFrame) -> DataFrame:
+        if persist:
+            df = df.persist()
+        return broadcast_if_small(df, row_limit)
+
+    return Dimensions(users=ready(dims.users), songs=ready(dims.songs), artists=ready(dims.artists),
+                      locations=ready(dims.locations), calendar=dims.calendar,
+                      calendar_start=dims.calendar_start, calendar_hours=dims.calendar_hours)
+
+
 def build_dimensions(spark: SparkSession, listens: DataFrame, songs: DataFrame,
                      state_codes: DataFrame, calendar_start: _dt.datetime = CALENDAR_START,
                      calendar_hours: int = CALENDAR_HOURS) -> Dimensions:
@@ -268,7 +289,7 @@ def read_model_inputs(spark: SparkSession, data_dir: str):
 def star_from_dir(spark: SparkSession, data_dir: str):
     """Dimensions and fact built from a data folder with default parameters."""
     listens, songs, states = read_model_inputs(spark, data_dir)
-    dims = build_dimensions(spark, listens, songs, states)
+    dims = shared_dimensions(build_dimensions(spark, listens, songs, states))
     return dims, fact_streams(listens, dims)
 
 
@@ -337,8 +358,9 @@ def refresh_warehouse(spark: SparkSession, listens: DataFrame, songs: DataFrame,
             locations=store.save("dim", "dim_locations", built.locations),
             calendar=store.save("dim", "dim_datetime", built.calendar),
             calendar_start=calendar_start, calendar_hours=calendar_hours)
-        fact = store.save("analytics", "fact_streams", fact_streams(listens, saved))
-        wide = store.save("analytics", "wide_streams", wide_streams(fact, saved))
+        joinable = shared_dimensions(saved, persist=False)
+        fact = store.save("analytics", "fact_streams", fact_streams(listens, joinable))
+        wide = store.save("analytics", "wide_streams", wide_streams(fact, joinable))
     tables = [("dim_users", saved.users), ("dim_songs", saved.songs), ("dim_artists", saved.artists),
               ("dim_locations", saved.locations), ("dim_datetime", saved.calendar),
               ("fact_streams", fact), ("wide_streams", wide)]

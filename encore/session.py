@@ -64,3 +64,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame that arrives in fewer partitions than the cluster has cores.
+
+    Parsing JSON and repairing text is CPU work done per row; a small input
+    (one backlog file, a thin micro-batch) would otherwise run in one task.
+    Large inputs already arrive in many partitions and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
+from encore.session import spread
 from encore.streaming.ingest import BATCH_PARTITION, checkpoint_scope, transform_topic
 from encore.sources.topics import topic_stream
 
@@ -63,7 +64,7 @@ class JdbcLanding:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"{self.scope}-{batch_id:012d}"
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             for topic in self.topics:
                 rows = transform_topic(batch, topic).withColumn(BATCH_PARTITION, F.lit(tag))

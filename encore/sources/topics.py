@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.functions.columns import epoch_millis_to_timestamp
 from encore.functions.text_repair import repair_text_column
-from encore.session import read_table, use_utc
+from encore.session import read_table, spread, use_utc
 
 
 def message_text(value: Column) -> Column:
@@ -118,7 +118,8 @@ def enrich(parsed: DataFrame, topic: str, processed_time: Column | None = None)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages", schemas.TOPIC_MESSAGES)
+    """The retained topic messages of a data folder, spread over the cluster's cores."""
+    return spread(read_table(spark, data_dir, "topic_messages", schemas.TOPIC_MESSAGES))
 
 
 def file_stream_path(path: str) -> str:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
+from encore.session import spread
 from encore.sources.tables import read_staging_dir
 from encore.sources.topics import enrich, parse_messages, topic_stream
 
@@ -58,7 +59,7 @@ class TopicLanding:
         self.processed_time = processed_time
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             tag = f"{self.scope}-{batch_id:012d}"
             for topic in self.topics:
@@ -127,7 +128,7 @@ def discard_soak(spark: SparkSession, source: dict, checkpoint: str,
     counts = {t: 0 for t in topics}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             for topic in topics:
                 obs = Observation(f"{topic}_{batch_id}")
