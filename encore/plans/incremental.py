@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans.warehouse import (
+    DIMENSION_BROADCAST_ROWS,
     USER_IDENTITY,
     Dimensions,
     broadcast_if_small,
@@ -95,22 +96,24 @@ def incremental_refresh(spark: SparkSession, store, listens: DataFrame, songs: D
                 artists=store.save("dim", "dim_artists", dims.artists),
                 locations=store.save("dim", "dim_locations", dims.locations, mark=new_mark),
                 calendar=store.save("dim", "dim_datetime", dims.calendar))
-            saved = shared_dimensions(saved, persist=False)
+            saved = shared_dimensions(saved)
             fact = store.save("analytics", "fact_streams", fact_streams(listens, saved), mark=new_mark)
             return store.save("analytics", "wide_streams", wide_streams(fact, saved), mark=new_mark)
 
     old = shared_dimensions(Dimensions(
         users=store.read("dim", "dim_users"), songs=store.read("dim", "dim_songs"),
         artists=store.read("dim", "dim_artists"), locations=store.read("dim", "dim_locations"),
-        calendar=store.read("dim", "dim_datetime")), persist=False)
+        calendar=store.read("dim", "dim_datetime")))
     old_fact = store.read("analytics", "fact_streams")
     fresh = new_rows(listens, previous)
     with store.batch():
         users = store.save("dim", "dim_users", update_users(old.users, listens, fresh), mark=new_mark)
         locations = store.save("dim", "dim_locations",
                                update_locations(old.locations, fresh, state_codes), mark=new_mark)
-        new = shared_dimensions(Dimensions(users=users, songs=old.songs, artists=old.artists,
-                                           locations=locations, calendar=old.calendar), persist=False)
+        new = Dimensions(users=broadcast_if_small(users, DIMENSION_BROADCAST_ROWS),
+                         songs=old.songs, artists=old.artists,
+                         locations=broadcast_if_small(locations, DIMENSION_BROADCAST_ROWS),
+                         calendar=old.calendar)
         touched_ids = fresh.where(F.col("userId").isNotNull()).select("userId").distinct()
         earlier = listens.where(F.col("processed_time") <= F.lit(previous))
         stale = fact_streams(earlier.join(touched_ids, "userId", "left_semi"), old)

@@ -167,23 +167,28 @@ class Dimensions:
     calendar_hours: int = CALENDAR_HOURS
 
 
-def shared_dimensions(dims: Dimensions, persist: bool = True,
+def shared_dimensions(dims: Dimensions, folder: str | None = None,
                       row_limit: int = DIMENSION_BROADCAST_ROWS) -> Dimensions:
     """Dimensions ready to be joined by the fact and the wide table.
 
-    Each dimension is computed once (persisted, so the fact and the wide
-    table do not rebuild it) and its rows are counted; one within the limit
-    is broadcast, which makes the joins map-side with no shuffle of the
-    fact.  A larger one is left to a shuffle join, where adaptive execution
-    splits hot keys.
+    With ``folder`` each computed dimension is written once as a table there
+    and read back, so the fact and the wide table do not rebuild it and a
+    lost executor never replays its lineage; dimensions that were read from
+    saved tables need no folder.  Each dimension's rows are then counted
+    (cheap on a written table): one within the limit is broadcast, which
+    makes the joins map-side with no shuffle of the fact, and a larger one is
+    left to a shuffle join, where adaptive execution splits hot keys.
     """
-    def ready(df: DataFrame) -> DataFrame:
-        if persist:
-            df = df.persist()
+    def ready(name: str, df: DataFrame) -> DataFrame:
+        if folder is not None:
+            path = f"{folder.rstrip('/')}/{name}"
+            df.write.parquet(path)
+            df = df.sparkSession.read.parquet(path)
         return broadcast_if_small(df, row_limit)
 
-    return Dimensions(users=ready(dims.users), songs=ready(dims.songs), artists=ready(dims.artists),
-                      locations=ready(dims.locations), calendar=dims.calendar,
+    return Dimensions(users=ready("dim_users", dims.users), songs=ready("dim_songs", dims.songs),
+                      artists=ready("dim_artists", dims.artists),
+                      locations=ready("dim_locations", dims.locations), calendar=dims.calendar,
                       calendar_start=dims.calendar_start, calendar_hours=dims.calendar_hours)
 
 
@@ -288,8 +293,10 @@ def read_model_inputs(spark: SparkSession, data_dir: str):
 
 def star_from_dir(spark: SparkSession, data_dir: str):
     """Dimensions and fact built from a data folder with default parameters."""
+    from encore.session import new_run_folder
     listens, songs, states = read_model_inputs(spark, data_dir)
-    dims = shared_dimensions(build_dimensions(spark, listens, songs, states))
+    dims = shared_dimensions(build_dimensions(spark, listens, songs, states),
+                             folder=new_run_folder(spark, "dimensions"))
     return dims, fact_streams(listens, dims)
 
 
@@ -358,7 +365,7 @@ def refresh_warehouse(spark: SparkSession, listens: DataFrame, songs: DataFrame,
             locations=store.save("dim", "dim_locations", built.locations),
             calendar=store.save("dim", "dim_datetime", built.calendar),
             calendar_start=calendar_start, calendar_hours=calendar_hours)
-        joinable = shared_dimensions(saved, persist=False)
+        joinable = shared_dimensions(saved)
         fact = store.save("analytics", "fact_streams", fact_streams(listens, joinable))
         wide = store.save("analytics", "wide_streams", wide_streams(fact, joinable))
     tables = [("dim_users", saved.users), ("dim_songs", saved.songs), ("dim_artists", saved.artists),
