@@ -19,8 +19,15 @@ def clean_name(c) -> Column:
     return F.translate(_col(c), '"\\', "")
 
 
-def epoch_millis_to_timestamp(c) -> Column:
-    """Epoch milliseconds to a UTC instant."""
+def epoch_millis_to_timestamp(c, literal: bool = False) -> Column:
+    """Epoch milliseconds to a UTC instant.
+
+    ``literal=True`` reproduces a known producer-side bug: the value is first
+    divided by 1000 and the quotient still read as milliseconds, which puts
+    2025 events in January 1970.
+    """
+    if literal:
+        return F.timestamp_millis(F.floor(_col(c) / F.lit(1000)).cast("long"))
     return F.timestamp_millis(_col(c))
 
 
@@ -63,9 +70,15 @@ def date_key(ts) -> Column:
     return F.date_format(_col(ts), "yyyyMMddHH")
 
 
-def calendar_parts(date_hour) -> dict[str, Column]:
-    """Calendar attributes of an hour: day of week 0 (Sunday) to 6, ISO week, weekend flag."""
+def calendar_parts(date_hour, literal_weekend: bool = False) -> dict[str, Column]:
+    """Calendar attributes of an hour: day of week 0 (Sunday) to 6, ISO week, weekend flag.
+
+    The weekend is Saturday and Sunday.  ``literal_weekend=True`` instead
+    tests the 0-6 day number against 1 and 7, which flags Mondays only, as a
+    warehouse with that numbering does for ``dayofweek in (1, 7)``.
+    """
     h = _col(date_hour)
+    weekend = (F.dayofweek(h) - 1).isin(1, 7) if literal_weekend else F.dayofweek(h).isin(1, 7)
     return {
         "hour": F.hour(h),
         "dayOfWeek": F.dayofweek(h) - 1,
@@ -73,5 +86,5 @@ def calendar_parts(date_hour) -> dict[str, Column]:
         "weekOfYear": F.weekofyear(h),
         "month": F.month(h),
         "year": F.year(h),
-        "weekendFlag": F.dayofweek(h).isin(1, 7),
+        "weekendFlag": weekend,
     }

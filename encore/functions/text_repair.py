@@ -63,6 +63,11 @@ def repair_text_column(c) -> Column:
     return F.when(c.isNull() | (c == ""), c).when(has_escape, escaped).otherwise(native)
 
 
+def register_functions(spark) -> None:
+    """Register ``repair_text(text)`` for SQL; it applies the full repair to every row."""
+    spark.udf.register("repair_text", _repair_escaped)
+
+
 def repair_text(df: DataFrame, columns=("artist", "song")) -> DataFrame:
     """Repair the given text columns of a DataFrame in place."""
     return df.withColumns({name: repair_text_column(name) for name in columns})

@@ -147,11 +147,11 @@ def locations_from_places(places: DataFrame) -> DataFrame:
 
 
 def dim_datetime(spark: SparkSession, start: _dt.datetime = CALENDAR_START,
-                 hours: int = CALENDAR_HOURS) -> DataFrame:
+                 hours: int = CALENDAR_HOURS, literal_weekend: bool = False) -> DataFrame:
     """Hourly calendar of ``hours`` rows from ``start`` (UTC)."""
     date_hour = F.timestamp_add("HOUR", F.col("id"), F.lit(start).cast("timestamp"))
     base = spark.range(hours).select(date_hour.alias("dateHour"))
-    parts = calendar_parts("dateHour")
+    parts = calendar_parts("dateHour", literal_weekend)
     return base.select(date_key("dateHour").alias("dateKey"), "dateHour",
                        *[v.alias(k) for k, v in parts.items()])
 
@@ -240,12 +240,18 @@ def fact_streams(listens: DataFrame, dims: Dimensions) -> DataFrame:
     return plays.select(*FACT_COLUMNS)
 
 
-def wide_streams(fact: DataFrame, dims: Dimensions) -> DataFrame:
+def wide_streams(fact: DataFrame, dims: Dimensions, keep_empty_versions: bool = False) -> DataFrame:
     """The fact joined to all five dimensions; a play with any NULL or unmatched key is absent.
 
-    Only user versions with a non-empty validity interval join.
+    Only user versions with a non-empty validity interval join: a level that
+    changed back and forth within one day leaves versions sharing one key,
+    and joining all of them would repeat those plays.  ``keep_empty_versions``
+    joins every version, repeats included.
     """
-    users = dims.users.where(F.col("rowActivationDate") < F.col("rowExpirationDate")).select(
+    users = dims.users
+    if not keep_empty_versions:
+        users = users.where(F.col("rowActivationDate") < F.col("rowExpirationDate"))
+    users = users.select(
         F.col("userKey").alias("_uk"), "firstName", "lastName", "gender", "level", "userId",
         F.col("currentRow").alias("currentUserRow"))
     songs = dims.songs.select(F.col("songId").alias("_sk"), F.col("duration").alias("songDuration"),

@@ -53,3 +53,31 @@ def seed_lookups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_lookups(spark, read_staging(spark, data_dir, "state_codes"),
                         read_staging(spark, data_dir, "songs"),
                         new_run_folder(spark, "seed_lookups"))
+
+
+def create_staging_tables(spark: SparkSession, staging_root: str, database: str = "staging") -> list[str]:
+    """Create the staging database and the three typed event tables if they do not exist.
+
+    Each table is a Parquet table at ``<staging_root>/<topic>``, partitioned by
+    year, month and day, with the declared column types; running it again
+    changes nothing.  Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for topic in schemas.TOPICS:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                         for f in schemas.staging_schema(topic).fields)
+        parts = ", ".join(schemas.PARTITION_COLUMNS)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{topic}` ({cols}) USING parquet "
+                  f"PARTITIONED BY ({parts}) LOCATION '{staging_root.rstrip('/')}/{topic}'")
+        names.append(f"{database}.{topic}")
+    return names
+
+
+def read_seed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a lookup CSV that has a header line, with declared column types.
+
+    The header line (with any UTF-8 byte-order mark in front of it) is
+    skipped; columns take the declared names and types, not inferred ones.
+    """
+    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)

@@ -89,11 +89,14 @@ def backlog_summary(messages: DataFrame) -> DataFrame:
     ))
 
 
-def enrich(parsed: DataFrame, topic: str, processed_time: Column | None = None) -> DataFrame:
+def enrich(parsed: DataFrame, topic: str, processed_time: Column | None = None,
+           literal_event_time: bool = False) -> DataFrame:
     """Parsed fields to the staging shape: repair text, event time, time parts, landing time.
 
     ``processed_time`` defaults to the current time at millisecond precision
     (one value per query or micro-batch); tests may inject a fixed value.
+    ``literal_event_time`` reproduces the divided-by-1000 event-time bug (see
+    :func:`epoch_millis_to_timestamp`).
     """
     if processed_time is None:
         processed_time = F.date_trunc("millisecond", F.current_timestamp())
@@ -102,7 +105,7 @@ def enrich(parsed: DataFrame, topic: str, processed_time: Column | None = None)
     if topic in schemas.REPAIRED_TOPICS:
         df = df.withColumns({"artist": repair_text_column("artist"),
                              "song": repair_text_column("song")})
-    df = df.withColumn("ts", epoch_millis_to_timestamp("ts"))
+    df = df.withColumn("ts", epoch_millis_to_timestamp("ts", literal_event_time))
     ts = F.col("ts")
     derived = {"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts),
                "hour": F.hour(ts), "processed_time": processed_time}

@@ -35,3 +35,24 @@ def test_seed_lookups_keeps_every_row(spark, sf0001):
     assert out == {"state_codes": 57, "songs": songs.count()}
     assert spark.table("staging.songs").exceptAll(songs.select(*songs.columns)).count() == 0
     assert spark.table("staging.state_codes").where(F.col("stateCode").isNull()).count() == 0
+
+
+def test_seed_csv_with_byte_order_mark(spark, tmp_path):
+    from encore import schemas
+    from encore.sources.tables import read_seed_csv
+    path = tmp_path / "state_codes.csv"
+    path.write_bytes("﻿stateCode,stateName\nCA,California\nNY,New York\n".encode("utf-8"))
+    rows = sorted(tuple(r) for r in read_seed_csv(spark, str(path), schemas.STATE_CODES).collect())
+    assert rows == [("CA", "California"), ("NY", "New York")]
+
+
+def test_staging_tables_are_created_once(spark, tmp_path):
+    from encore import schemas
+    from encore.sources.tables import create_staging_tables
+    root = str(tmp_path / "staging")
+    names = create_staging_tables(spark, root, database="staging_ddl_test")
+    assert create_staging_tables(spark, root, database="staging_ddl_test") == names
+    cols = spark.table("staging_ddl_test.listen_events").columns
+    assert cols[:2] == ["artist", "song"] and set(cols) == set(schemas.LISTEN_EVENTS.fieldNames())
+    parts = [c.name for c in spark.catalog.listColumns("staging_ddl_test.listen_events") if c.isPartition]
+    assert parts == ["year", "month", "day"]
