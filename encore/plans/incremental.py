@@ -14,6 +14,10 @@ manifest, apart from the tables.  A refresh reads the rows landed after it:
   stored dimensions and removed as a multiset;
 * ``wide_streams`` is rebuilt from the new fact and dimensions.
 
+The sets of touched identities and user ids are broadcast when a row count
+shows they are small, so selecting the rows of touched users is map-side and
+a hot account's plays are never gathered by a shuffle.
+
 Song, artist and calendar dimensions depend on the catalog only and are
 carried over.  Every table is written as a new version and the whole set is
 switched at once with the new mark.  The first run on an empty store is a
@@ -57,7 +61,7 @@ def new_rows(listens: DataFrame, mark) -> DataFrame:
 
 def update_users(stored: DataFrame, listens: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored versions of untouched identities plus recomputed histories of touched ones."""
-    touched = _identity(fresh).select("_ident").distinct()
+    touched = broadcast_if_small(_identity(fresh).select("_ident").distinct())
     recomputed = dim_users(_identity(listens).join(touched, "_ident", "left_semi").drop("_ident"))
     kept = _identity(stored).join(touched, "_ident", "left_anti").drop("_ident")
     return kept.unionByName(recomputed)
@@ -114,7 +118,8 @@ def incremental_refresh(spark: SparkSession, store, listens: DataFrame, songs: D
                          songs=old.songs, artists=old.artists,
                          locations=broadcast_if_small(locations, DIMENSION_BROADCAST_ROWS),
                          calendar=old.calendar)
-        touched_ids = fresh.where(F.col("userId").isNotNull()).select("userId").distinct()
+        touched_ids = broadcast_if_small(
+            fresh.where(F.col("userId").isNotNull()).select("userId").distinct())
         earlier = listens.where(F.col("processed_time") <= F.lit(previous))
         stale = fact_streams(earlier.join(touched_ids, "userId", "left_semi"), old)
         rebuilt = fact_streams(
