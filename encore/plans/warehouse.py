@@ -8,10 +8,12 @@
 * ``fact_streams``   each play resolved to its five keys (unmatched keys stay NULL)
 * ``wide_streams``   the fact joined to all five dimensions
 
-Joins use plain equality (NULL matches nothing).  The lookups whose size is
-bounded by a parameter or checked at run time (states, calendar) are
-broadcast; the other dimensions grow with the data and are left to adaptive
-execution, which broadcasts them when small and splits hot keys when not.
+Joins use plain equality (NULL matches nothing).  The state lookup is
+broadcast after a row-count check and the calendar because its size is a
+parameter.  The other dimensions grow with the data; they are joined as
+written tables, so the planner broadcasts each one whose file size is under
+the broadcast threshold and gives the rest a shuffle join, in which adaptive
+execution splits hot keys.
 """
 
 from __future__ import annotations
@@ -34,9 +36,8 @@ from encore.operators.history import OPEN_END, value_runs
 USER_IDENTITY = ["userId", "firstName", "lastName", "gender"]
 CALENDAR_START = _dt.datetime(2025, 1, 1, 0, 0, 0)
 CALENDAR_HOURS = 37514
-# Largest lookup or dimension (rows) that may be broadcast to every task.
+# Largest lookup (rows) that may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
-DIMENSION_BROADCAST_ROWS = 200_000
 
 DIM_USERS_COLUMNS = ["userKey", "userId", "firstName", "lastName", "gender", "level",
                      "registration", "rowActivationDate", "rowExpirationDate", "currentRow"]
@@ -167,28 +168,29 @@ class Dimensions:
     calendar_hours: int = CALENDAR_HOURS
 
 
-def shared_dimensions(dims: Dimensions, folder: str | None = None,
-                      row_limit: int = DIMENSION_BROADCAST_ROWS) -> Dimensions:
+def shared_dimensions(dims: Dimensions, folder: str | None = None) -> Dimensions:
     """Dimensions ready to be joined by the fact and the wide table.
 
     With ``folder`` each computed dimension is written once as a table there
     and read back, so the fact and the wide table do not rebuild it and a
-    lost executor never replays its lineage; dimensions that were read from
-    saved tables need no folder.  Each dimension's rows are then counted
-    (cheap on a written table): one within the limit is broadcast, which
-    makes the joins map-side with no shuffle of the fact, and a larger one is
-    left to a shuffle join, where adaptive execution splits hot keys.
+    lost executor never replays its lineage; dimensions read from saved
+    tables are used as they are.  Either way every dimension is a file-backed
+    table whose size the planner knows: one under the broadcast threshold
+    (``spark.sql.autoBroadcastJoinThreshold``) is broadcast, making its join
+    map-side with no shuffle of the fact; a larger one gets a shuffle join,
+    where adaptive execution splits hot keys.
     """
-    def ready(name: str, df: DataFrame) -> DataFrame:
-        if folder is not None:
-            path = f"{folder.rstrip('/')}/{name}"
-            df.write.parquet(path)
-            df = df.sparkSession.read.parquet(path)
-        return broadcast_if_small(df, row_limit)
-
-    return Dimensions(users=ready("dim_users", dims.users), songs=ready("dim_songs", dims.songs),
-                      artists=ready("dim_artists", dims.artists),
-                      locations=ready("dim_locations", dims.locations), calendar=dims.calendar,
+    if folder is None:
+        return dims
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    return Dimensions(users=written("dim_users", dims.users), songs=written("dim_songs", dims.songs),
+                      artists=written("dim_artists", dims.artists),
+                      locations=written("dim_locations", dims.locations), calendar=dims.calendar,
                       calendar_start=dims.calendar_start, calendar_hours=dims.calendar_hours)
 
 
