@@ -71,5 +71,5 @@ def assert_same(df, con, sql, digits=6):
         missing = list(e - a)[:5]
         extra = list(a - e)[:5]
         raise AssertionError(
-            f"rows differ: spark {len(actual)} vs reference {len(expected)}; "
+            f"rows differ: spark {len(actual)} vs sql {len(expected)}; "
             f"missing {missing}; extra {extra}")
