@@ -89,9 +89,11 @@ def backlog_summary(messages: DataFrame) -> DataFrame:
     ))
 
 
-def enrich(parsed: DataFrame, topic: str, processed_time: Column | None = None,
-           literal_event_time: bool = False) -> DataFrame:
-    """Parsed fields to the staging shape: repair text, event time, time parts, landing time.
+def enrich_events(parsed: DataFrame, topic: str, processed_time: Column | None = None,
+                  literal_event_time: bool = False) -> DataFrame:
+    """Parsed fields in the topic's sink shape: every field kept, text repaired for the
+    listen and page-view topics, then ``ts_timestamp, year_, month_, day_, hour_,
+    processed_time`` appended (``ts`` stays epoch milliseconds).
 
     ``processed_time`` defaults to the current time at millisecond precision
     (one value per query or micro-batch); tests may inject a fixed value.
@@ -100,24 +102,34 @@ def enrich(parsed: DataFrame, topic: str, processed_time: Column | None = None,
     """
     if processed_time is None:
         processed_time = F.date_trunc("millisecond", F.current_timestamp())
-    target = schemas.staging_schema(topic)
     df = parsed
     if topic in schemas.REPAIRED_TOPICS:
         df = df.withColumns({"artist": repair_text_column("artist"),
                              "song": repair_text_column("song")})
-    df = df.withColumn("ts", epoch_millis_to_timestamp("ts", literal_event_time))
-    ts = F.col("ts")
-    derived = {"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts),
-               "hour": F.hour(ts), "processed_time": processed_time}
-    out = []
-    for f in target.fields:
-        if f.name in derived:
-            out.append(derived[f.name].cast(f.dataType).alias(f.name))
-        elif f.name == "sessionid":
-            out.append(F.col("sessionId").alias("sessionid"))
-        else:
-            out.append(F.col(f.name).cast(f.dataType).alias(f.name))
-    return df.select(*out)
+    event_time = epoch_millis_to_timestamp("ts", literal_event_time)
+    fields = [F.col(name) for name, _ in schemas.WIRE_FIELDS[topic]]
+    return df.select(*fields, event_time.alias("ts_timestamp")).select(
+        *fields, "ts_timestamp",
+        F.year("ts_timestamp").alias("year_"), F.month("ts_timestamp").alias("month_"),
+        F.dayofmonth("ts_timestamp").alias("day_"), F.hour("ts_timestamp").alias("hour_"),
+        processed_time.alias("processed_time"))
+
+
+def conform_staging(enriched: DataFrame, topic: str) -> DataFrame:
+    """Sink shape to the staging table shape: ``ts`` as the event time, parts without the
+    underscore, the listen session column spelled ``sessionid``, declared types."""
+    renamed = {"ts": "ts_timestamp", "year": "year_", "month": "month_", "day": "day_",
+               "hour": "hour_", "sessionid": "sessionId"}
+    target = schemas.staging_schema(topic)
+    return enriched.select(*[F.col(renamed.get(f.name, f.name)).cast(f.dataType).alias(f.name)
+                             for f in target.fields])
+
+
+def enrich(parsed: DataFrame, topic: str, processed_time: Column | None = None,
+           literal_event_time: bool = False) -> DataFrame:
+    """Parsed fields straight to the staging shape (:func:`enrich_events`, then
+    :func:`conform_staging`)."""
+    return conform_staging(enrich_events(parsed, topic, processed_time, literal_event_time), topic)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

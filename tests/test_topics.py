@@ -55,3 +55,17 @@ def test_quarantine_and_parse_split_every_message(spark, folder):
     other = messages.where(~messages.topic.isin(list(schemas.TOPICS))).count()
     other_bad = topics.quarantine_messages(messages.where(~messages.topic.isin(list(schemas.TOPICS)))).count()
     assert good + bad - other_bad + other == total
+
+
+def test_sink_shape_then_staging_shape(spark, sf0001):
+    from pyspark.sql import functions as F
+    parsed = topics.parse_messages(topics.read_messages(spark, sf0001), "auth_events").drop(
+        "part_no", "msg_offset")
+    fixed = F.lit("2025-04-01 00:00:00").cast("timestamp")
+    sink = topics.enrich_events(parsed, "auth_events", processed_time=fixed)
+    assert sink.columns == [n for n, _ in schemas.WIRE_FIELDS["auth_events"]] + [
+        "ts_timestamp", "year_", "month_", "day_", "hour_", "processed_time"]
+    staged = topics.conform_staging(sink, "auth_events")
+    assert staged.schema == schemas.staging_schema("auth_events")
+    row = staged.where(F.col("ts").isNotNull()).first()
+    assert (row.year, row.month) == (row.ts.year, row.ts.month)
