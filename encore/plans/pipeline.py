@@ -110,15 +110,18 @@ def late_arrivals(tables: dict[str, DataFrame], lateness_seconds: float = 5.0) -
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three staging tables of a data folder, by name."""
     use_utc(spark)
     return {t: read_staging(spark, data_dir, t) for t in STAGING}
 
 
 def high_water_marks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing marks of the three staging tables of a data folder."""
     return high_water_marks(read_landed(spark, data_dir))
 
 
 def delivery_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery audit of the three staging tables of a data folder."""
     return delivery_audit(read_landed(spark, data_dir))
 
 
@@ -132,12 +135,15 @@ def dedup_listen_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact landing-delay statistics per staging table of a data folder."""
     return ingest_latency(read_landed(spark, data_dir))
 
 
 def ingest_latency_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched landing-delay percentiles per staging table of a data folder."""
     return ingest_latency_estimate(read_landed(spark, data_dir))
 
 
 def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows later than five seconds per topic and event hour of a data folder."""
     return late_arrivals(read_landed(spark, data_dir))

@@ -99,35 +99,43 @@ def top_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per hour of the wide table built from a data folder."""
     return plays_per_hour(wide_from_dir(spark, data_dir))
 
 
 def plays_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per state of the wide table built from a data folder."""
     return plays_by_state(wide_from_dir(spark, data_dir))
 
 
 def tier_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free and paid listener shares of the wide table built from a data folder."""
     return tier_breakdown(wide_from_dir(spark, data_dir))
 
 
 def active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners per UTC day of the wide table built from a data folder."""
     return active_users(wide_from_dir(spark, data_dir))
 
 
 def active_users_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners per UTC day (HyperLogLog, 1% relative s.d.)."""
     return active_users_estimate(wide_from_dir(spark, data_dir))
 
 
 def active_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of the page-view table of a data folder."""
     use_utc(spark)
     return active_sessions(read_staging(spark, data_dir, "page_view_events"))
 
 
 def avg_session_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session count and mean duration of the page-view table of a data folder."""
     use_utc(spark)
     return avg_session_duration(read_staging(spark, data_dir, "page_view_events"))
 
 
 def auth_success_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login success rate of the auth table of a data folder."""
     use_utc(spark)
     return auth_success_rate(read_staging(spark, data_dir, "auth_events"))
