@@ -10,8 +10,11 @@ manifest, apart from the tables.  A refresh reads the rows landed after it:
   their latest landing time; new places are added;
 * ``fact_streams``: the fact joins users on ``userId`` alone, so every play
   of a user id with a changed identity is rebuilt, as is every new play.
-  The stored rows of those plays are found by recomputing them against the
-  stored dimensions and removed as a multiset;
+  A stored play with an event time always matched a version of its own
+  user, so the stored rows of touched users are exactly those carrying one
+  of their old user keys; they are dropped with an anti-join on that small
+  key set, never by comparing the whole fact.  Plays without an event time
+  match no version and keep their stored rows;
 * ``wide_streams`` is rebuilt from the new fact and dimensions.
 
 The sets of touched identities and user ids are broadcast when a row count
@@ -117,13 +120,17 @@ def incremental_refresh(spark: SparkSession, store, listens: DataFrame, songs: D
                          calendar=old.calendar)
         touched_ids = broadcast_if_small(
             fresh.where(F.col("userId").isNotNull()).select("userId").distinct())
-        earlier = listens.where(F.col("processed_time") <= F.lit(previous))
-        stale = fact_streams(earlier.join(touched_ids, "userId", "left_semi"), old)
+        # Every stored play of a touched user that has an event time matched a version of
+        # that user, so it carries one of the user's old keys; plays without an event time
+        # match no version and keep their stored rows.
+        stale_keys = broadcast_if_small(
+            old.users.join(touched_ids, "userId", "left_semi").select("userKey").distinct())
+        kept = old_fact.join(stale_keys, "userKey", "left_anti")
+        is_new = F.col("processed_time") > F.lit(previous)
         rebuilt = fact_streams(
-            listens.join(touched_ids, "userId", "left_semi")
+            listens.join(touched_ids, "userId", "left_semi").where(F.col("ts").isNotNull() | is_new)
             .unionByName(fresh.where(F.col("userId").isNull())), new)
-        fact = store.save("analytics", "fact_streams",
-                          old_fact.exceptAll(stale).unionByName(rebuilt), mark=new_mark)
+        fact = store.save("analytics", "fact_streams", kept.unionByName(rebuilt), mark=new_mark)
         return store.save("analytics", "wide_streams", wide_streams(fact, new), mark=new_mark)
 
 
