@@ -21,6 +21,6 @@ WITH s AS (
          CASE WHEN n >= 2 THEN coalesce(inc, 0) / ((l - f) / 1000000.0) END AS rate
   FROM w
 )
-SELECT make_timestamp(t) AS ts, labels['consumergroup'] AS consumergroup, labels['topic'] AS topic,
+SELECT to_timestamp(t / 1000000) AS ts, labels['consumergroup'] AS consumergroup, labels['topic'] AS topic,
        sum(rate) AS rate
 FROM r WHERE rate IS NOT NULL GROUP BY ALL
