@@ -54,11 +54,6 @@ def double_text(c) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("string")).when(use_plain, plain).otherwise(wide)
 
 
-def key_part_text(c) -> Column:
-    """One surrogate-key part as text; doubles use :func:`double_text`, dates yyyy-MM-dd."""
-    return _col(c).cast("string")
-
-
 def surrogate_key(*parts: Column) -> Column:
     """Lower-case hex MD5 of the parts' text joined by '-', NULL parts as the NULL token."""
     texts = [F.coalesce(p, F.lit(NULL_KEY_TOKEN)) for p in parts]

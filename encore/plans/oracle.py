@@ -38,13 +38,6 @@ def sql_file(name: str) -> str:
     raise KeyError(f"no reference SQL named {name}")
 
 
-def has_reference(name: str) -> bool:
-    try:
-        sql_file(name)
-        return True
-    except KeyError:
-        return False
-
 
 def reference_sql(name: str) -> str:
     """The full statement for ``name`` over the raw tables."""
