@@ -92,7 +92,7 @@ class WarehouseStore:
             self._pending.append(entry)
         else:
             self._publish([entry])
-        return self.spark.read.parquet(location)
+        return self.spark.read.schema(df.schema).parquet(location)
 
     @contextmanager
     def batch(self):
