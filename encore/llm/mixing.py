@@ -151,7 +151,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"))
         .withColumn("piece", F.greatest("start", F.col("block") * block_words)))
     stop = F.least(F.expr("start + size"), F.col("block") * block_words + F.least(F.col("room"), F.lit(block_words)))
-    mix = (drawn.join(pieces, ["source_no", "block"])
+    mix = (drawn.join(pieces.hint("merge"), ["source_no", "block"])  # both sides grow with the words
            .select("shard", "slot", "source_no", "start", (F.col("piece") - F.col("start")).alias("first_word"),
                    (stop - F.col("piece")).alias("n_words")).where("n_words > 0"))
     return placed.drop("take", "blocks"), mix

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,13 +33,18 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 CACHED_WORDS = 500_000
 END_ID = 2
+PLAIN_WORD = re.compile("[a-z]+")
+WORD_AND_MARKS = re.compile(rb"([^<]*[0-9A-Za-z])([!-&(-/:-@\[-`{-~]+)")
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian bytes, with the ids of known words at hand.
+    """Token ids of UTF-8 texts as little-endian bytes, with the ids of known words at hand.
 
     ASCII white space always separates tokens of a vocabulary that drops white
-    space, so the ids of a text are those of its words in order.
+    space, so the ids of a text are those of its words in order.  The same holds
+    for punctuation that ends a word after an ASCII letter or digit, and letter
+    case makes no difference.  Texts that may name a special token, which begin
+    with ``<|``, keep their case and their words whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -45,21 +52,40 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.kind = id_type(self.tokenizer.get_vocab_size())
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
-        end = np.array([end_id], self.kind).tobytes()
-        out = []
-        for text in texts:
-            words = re.split("[\x20\x09-\x0D]+", text or "")
-            if missing := list({w for w in words if w not in self.known}):
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    missing = list(set(words))
-                found = self.tokenizer.encode_batch(missing, add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(missing, found))
-            out.append(b"".join([*map(self.known.__getitem__, words), end]))
-        return out
+        self.known: dict[bytes, bytes] = {}
+        # Most vocabularies leave lower-case ASCII words as they are; those can go straight to the model.
+        self.plain_words_are_whole = all(
+            [t.id for t in self.tokenizer.model.tokenize(w)] == self.tokenizer.encode(w, add_special_tokens=False).ids
+            for w in ("a", "the", "reading", "strengthlessly", string.ascii_lowercase))
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode words that are not known yet, those that differ only in final punctuation once."""
+        parts = {w: m.groups() if (m := WORD_AND_MARKS.fullmatch(w)) else (w,) for w in words}
+        missing = [p.decode() for p in {p for found in parts.values() for p in found} if p not in self.known]
+        plain = [p for p in missing if self.plain_words_are_whole and PLAIN_WORD.fullmatch(p)]
+        other = list(set(missing).difference(plain))
+        encoded = self.tokenizer.encode_batch(other, add_special_tokens=False)
+        pack, tokenize = packer(self.kind), self.tokenizer.model.tokenize
+        self.known.update((p.encode(), pack(e.ids)) for p, e in zip(other, encoded))
+        self.known.update((p.encode(), pack([t.id for t in tokenize(p)])) for p in plain)
+        self.known.update((w, b"".join(map(self.known.__getitem__, found))) for w, found in parts.items())
+
+    def encode(self, text: bytes | None, end_id: int) -> bytes:
+        text = text or b""
+        words = (text if b"<|" in text else text.lower()).split()
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+                ids = [None] * len(words)
+            self.learn({w for w, found in zip(words, ids) if found is None})
+            ids = map(self.known.__getitem__, words)
+        return b"".join([*ids, np.array([end_id], self.kind).tobytes()])
+
+
+def packer(kind: str):
+    """Function that packs a list of ids into bytes."""
+    return lambda ids: struct.pack(f"<{len(ids)}{'H' if kind == '<u2' else 'I'}", *ids)
 
 
 def id_type(vocabulary_size: int) -> str:
@@ -67,17 +93,18 @@ def id_type(vocabulary_size: int) -> str:
     return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
 
 
+#: Encoders of this Python worker, which many tasks share.
 _encoders: dict[str, WordEncoder] = {}
 
 
 def token_column(vocabulary: str, end_id: int):
-    """Function of a text column: its ids and ``end_id`` as bytes."""
+    """Function of a column of UTF-8 texts: their ids and ``end_id`` as bytes."""
     @arrow_udf("binary")
     def tokens(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         if vocabulary not in _encoders:
             _encoders[vocabulary] = WordEncoder(vocabulary)
-        return pa.array(_encoders[vocabulary].encode(texts.to_pylist(), end_id), pa.binary())
+        return pa.array([_encoders[vocabulary].encode(t.as_py(), end_id) for t in texts], pa.binary())
 
     return tokens
 
@@ -137,7 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     system, path = open_folder(folder)
     system.create_dir(path)
     rows = (docs.select(file_no.alias("file"), F.col("doc_id").cast("long").alias("doc_id"),
-                        token_column(vocabulary, end_id)("text").alias("tokens"))
+                        token_column(vocabulary, end_id)(F.col("text").cast("binary")).alias("tokens"))
             .repartitionById(n_files, F.col("file")).sortWithinPartitions("doc_id", "tokens"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Token files: an exact round trip against encoding whole texts."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -39,6 +40,19 @@ def test_files_give_back_every_document(spark, vocabulary, tmp_path):
     assert files.count() > 1
 
 
+def test_words_encode_like_whole_texts(vocabulary):
+    from tokenizers import Tokenizer
+
+    tokenizer, encoder = Tokenizer.from_file(vocabulary), token_files.WordEncoder(vocabulary)
+    rng = random.Random(2)
+    parts = ["a", "The", "ing", "é", "E\u0301", "7", "'s", "'S", "'", ".", "...", "»", "…", "$$$", "!", "<|endoftext|>", "<|ENDOFTEXT|>",
+             "<", "|>", " ", "  ", "\n", "\xa0", "\u2028", "\x85", "\x1c", "İ", "K", "Σ", "ß", "中", "\u0301", "_", "-"]
+    for _ in range(4000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 12)))
+        want = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u2").tobytes()
+        assert encoder.encode(text.encode(), 2) == want, text
+
+
 def test_sequences_have_equal_length_and_random_access(spark, vocabulary, tmp_path):
     docs = spark.createDataFrame([(i, "some words to encode " * 40) for i in range(20)], "doc_id long, text string")
     files = token_files.write_token_files(docs, str(tmp_path / "t"), vocabulary, sequence_length=100).collect()
