@@ -83,11 +83,11 @@ def with_next(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> tuple[int, Dat
     ranged = docs.select(range_no.alias("range"), F.lit(False).alias("guest"), "doc_id",
                          F.xxhash64("text").alias("tie"), F.coalesce("text", F.lit("")).alias("text"))
     heads = ranged.groupBy("range").agg(F.max(F.struct("doc_id", "tie")).alias("head")).orderBy("range").collect()
-    above = heads[1:] + heads[:1]
+    above = heads[1:] + heads[:1]  # one small row per range, so that the texts stay in place
     guests = docs.sparkSession.createDataFrame(
         [(after.range, head["head"]["doc_id"], head["head"]["tie"]) for head, after in zip(heads, above)],
         "after int, head_id long, head_tie long")
-    guests = (ranged.join(guests, F.expr("doc_id <=> head_id and tie = head_tie")).dropDuplicates(["after"])
+    guests = (ranged.join(F.broadcast(guests), F.expr("doc_id <=> head_id and tie = head_tie")).dropDuplicates(["after"])
               .select(F.col("after").alias("range"), F.lit(True).alias("guest"), "doc_id", "tie", "text"))
     return n, ranged.unionByName(guests)
 

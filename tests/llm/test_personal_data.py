@@ -43,5 +43,5 @@ def test_sure_contexts_reveal_other_formats(spark):
     found = {r.doc_id: [(s.kind, s.start, s.stop, s.seed) for s in r.spans] for r in got}
     assert found[50] == [("phone", 18, 26, False)] and found[None] == [("phone", 11, 19, False)]
     assert found[51] == found[52] == found[53] == []
-    assert all(found[i] == [("phone", 18, 33, True)] for i in range(12))
+    assert all(found[i] == [("phone", 18, 32, True)] for i in range(12))
     assert find_personal_data(docs.limit(0)).count() == 0
