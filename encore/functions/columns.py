@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Text that stands for a NULL part inside a surrogate key (the token the
 # warehouse's key macro writes, so keys stay comparable with it).
+# Largest distance from the epoch, in milliseconds, that a timestamp can hold.
+MAX_EPOCH_MILLIS = 9223372036854775
 NULL_KEY_TOKEN = "_dbt_utils_surrogate_key_null_"
 
 
@@ -20,15 +22,16 @@ def clean_name(c) -> Column:
 
 
 def epoch_millis_to_timestamp(c, literal: bool = False) -> Column:
-    """Epoch milliseconds to a UTC instant.
+    """Epoch milliseconds to a UTC instant; NULL for values no timestamp can hold.
 
     ``literal=True`` reproduces a known producer-side bug: the value is first
     divided by 1000 and the quotient still read as milliseconds, which puts
     2025 events in January 1970.
     """
+    ms = F.when(_col(c).between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), _col(c))
     if literal:
-        return F.timestamp_millis(F.floor(_col(c) / F.lit(1000)).cast("long"))
-    return F.timestamp_millis(_col(c))
+        return F.timestamp_millis(F.floor(ms / F.lit(1000)).cast("long"))
+    return F.timestamp_millis(ms)
 
 
 def time_parts(ts) -> list[Column]:
@@ -43,15 +46,21 @@ def double_text(c) -> Column:
 
     ``cast(x as string)`` already gives the shortest digits (``30.0``,
     ``-86.0012``) but switches to exponent form below 1e-3 and from 1e7; those
-    magnitudes go through a decimal and lose only trailing zeros.
+    magnitudes get their decimal point moved in the text, which keeps every digit.
     """
     x = _col(c)
     plain = x.cast("string")
-    wide = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"(\.\d*?[1-9])0+$|\.0+$", "$1")
-    wide = F.when(wide.contains("."), wide).otherwise(F.concat(wide, F.lit(".0")))
-    a = F.abs(x)
-    use_plain = x.isNaN() | (a == float("inf")) | (x == 0) | ((a >= 1e-3) & (a < 1e7))
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(use_plain, plain).otherwise(wide)
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    whole = F.regexp_extract(plain, r"^-?(\d)\.", 1)
+    part = F.regexp_extract(plain, r"\.(\d*?)0?E", 1)
+    power = F.regexp_extract(plain, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.concat(whole, part)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    shifted = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    after = F.substring(shifted, power + 2, F.length(shifted))
+    large = F.concat(sign, F.substring(shifted, F.lit(1), power + 1), F.lit("."),
+                     F.when(after == "", F.lit("0")).otherwise(after))
+    return F.when(power.isNull(), plain).when(power < 0, small).otherwise(large)
 
 
 def surrogate_key(*parts: Column) -> Column:

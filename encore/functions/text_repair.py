@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LATIN1_ONLY = r"^[\x00-\xff]*$"
+_LATIN1_ONLY = r"\A[\x00-\xff]*\z"
 
 # Ship this module's code with each task, so Python workers need not have
 # the package installed to run the repair.

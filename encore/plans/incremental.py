@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 from encore.plans.warehouse import (
     USER_IDENTITY,
     Dimensions,
-    broadcast_if_small,
     build_dimensions,
+    dim_artists,
+    dim_songs,
     dim_users,
     fact_streams,
     locations_from_places,
@@ -61,9 +62,14 @@ def new_rows(listens: DataFrame, mark) -> DataFrame:
     return listens if mark is None else listens.where(F.col("processed_time") > F.lit(mark))
 
 
+def _differ(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two versions of a table hold different rows."""
+    return not (old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty())
+
+
 def update_users(stored: DataFrame, listens: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored versions of untouched identities plus recomputed histories of touched ones."""
-    touched = broadcast_if_small(_identity(fresh).select("_ident").distinct())
+    touched = _identity(fresh).select("_ident").distinct()
     recomputed = dim_users(_identity(listens).join(touched, "_ident", "left_semi").drop("_ident"))
     kept = _identity(stored).join(touched, "_ident", "left_anti").drop("_ident")
     return kept.unionByName(recomputed)
@@ -71,7 +77,7 @@ def update_users(stored: DataFrame, listens: DataFrame, fresh: DataFrame) -> Dat
 
 def update_locations(stored: DataFrame, fresh: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Merge the places of new rows into the stored locations by key."""
-    states = broadcast_if_small(state_codes.select(
+    states = (state_codes.select(
         F.col("stateCode").alias("_code"), F.col("stateName").alias("_name")))
     places = (fresh.select("city", "state", "lat", "lon", "processed_time")
               .join(states, F.col("state") == F.col("_code"), "left")
@@ -85,10 +91,12 @@ def update_locations(stored: DataFrame, fresh: DataFrame, state_codes: DataFrame
 
 def incremental_refresh(spark: SparkSession, store, listens: DataFrame, songs: DataFrame,
                         state_codes: DataFrame, mark=None) -> DataFrame:
-    """Bring the store up to date with ``listens``; returns the new wide table.
+    """Bring the store up to date with ``listens`` and the catalog; returns the new wide table.
 
     ``listens`` is the whole landed table; only rows after the stored mark
-    count as new.  ``mark`` overrides the new mark (default: the largest
+    count as new.  Songs and artists are rebuilt each time.  If that changes them,
+    or if the user history was updated on its own since the fact was built, all
+    plays get their keys anew; else only those of touched users.  ``mark`` overrides the new mark (default: the largest
     processed_time read).
     """
     previous = stored_mark(store)
@@ -113,18 +121,23 @@ def incremental_refresh(spark: SparkSession, store, listens: DataFrame, songs: D
     old_fact = store.read("analytics", "fact_streams")
     fresh = new_rows(listens, previous)
     with store.batch():
+        songs_now, artists_now = store.save("dim", "dim_songs", dim_songs(songs)), store.save(
+            "dim", "dim_artists", dim_artists(songs))
         users = store.save("dim", "dim_users", update_users(old.users, listens, fresh), mark=new_mark)
         locations = store.save("dim", "dim_locations",
-                               update_locations(old.locations, fresh, state_codes), mark=new_mark)
-        new = Dimensions(users=users, songs=old.songs, artists=old.artists, locations=locations,
+                               update_locations(
+            old.locations, new_rows(listens, store.mark("dim", "dim_locations")), state_codes), mark=new_mark)
+        new = Dimensions(users=users, songs=songs_now, artists=artists_now, locations=locations,
                          calendar=old.calendar)
-        touched_ids = broadcast_if_small(
-            fresh.where(F.col("userId").isNotNull()).select("userId").distinct())
+        if (store.mark("analytics", "fact_streams") != previous or _differ(old.songs, songs_now)
+                or _differ(old.artists, artists_now)):
+            fact = store.save("analytics", "fact_streams", fact_streams(listens, new), mark=new_mark)
+            return store.save("analytics", "wide_streams", wide_streams(fact, new), mark=new_mark)
+        touched_ids = fresh.where(F.col("userId").isNotNull()).select("userId").distinct()
         # Every stored play of a touched user that has an event time matched a version of
         # that user, so it carries one of the user's old keys; plays without an event time
         # match no version and keep their stored rows.
-        stale_keys = broadcast_if_small(
-            old.users.join(touched_ids, "userId", "left_semi").select("userKey").distinct())
+        stale_keys = old.users.join(touched_ids, "userId", "left_semi").select("userKey").distinct()
         kept = old_fact.join(stale_keys, "userKey", "left_anti")
         is_new = F.col("processed_time") > F.lit(previous)
         rebuilt = fact_streams(

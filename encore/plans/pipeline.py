@@ -77,6 +77,12 @@ def _latencies(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()])
 
 
+def _every_table(tables: dict[str, DataFrame], found: DataFrame) -> DataFrame:
+    """``found`` with a row for every table; those without event times count 0 rows."""
+    names = found.sparkSession.createDataFrame([(name,) for name in tables], "topic string")
+    return names.join(found, "topic", "left").fillna(0, ["rows"])
+
+
 def ingest_latency(tables: dict[str, DataFrame]) -> DataFrame:
     """Landing delay per topic: rows, mean, max and exact p50/p95 in milliseconds."""
     lat = _latencies(tables)
@@ -84,16 +90,16 @@ def ingest_latency(tables: dict[str, DataFrame]) -> DataFrame:
                                      F.max("latency_ms").alias("max_ms"))
     pct = exact_percentiles(lat, ["topic"], "latency_ms", [0.5, 0.95], bucket_width=1000.0,
                             names=["p50_ms", "p95_ms"])
-    return stats.join(pct, "topic", "left").select("topic", "rows", "avg_ms", "max_ms", "p50_ms", "p95_ms")
+    found = stats.join(pct, "topic", "left").select("topic", "rows", "avg_ms", "max_ms", "p50_ms", "p95_ms")
+    return _every_table(tables, found)
 
 
 def ingest_latency_estimate(tables: dict[str, DataFrame], accuracy: int = 10000) -> DataFrame:
     """Landing-delay percentiles per topic from one sketch pass; rank error about rows/accuracy."""
-    lat = _latencies(tables)
-    stats = lat.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
-    pct = approx_percentiles(lat, ["topic"], "latency_ms", [0.5, 0.95, 0.99], accuracy,
-                             names=["p50_ms", "p95_ms", "p99_ms"])
-    return stats.join(pct, "topic").select("topic", "rows", "p50_ms", "p95_ms", "p99_ms")
+    found = _latencies(tables).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("rows"), F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("p"))
+    return _every_table(tables, found.select("topic", "rows", *[
+        F.col("p")[i].alias(name) for i, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])]))
 
 
 def late_arrivals(tables: dict[str, DataFrame], lateness_seconds: float = 5.0) -> DataFrame:

@@ -50,10 +50,10 @@ def plays_by_state(wide: DataFrame) -> DataFrame:
 
 def tier_breakdown(wide: DataFrame) -> DataFrame:
     """Listeners per level and their share of all listeners; switchers count in both levels."""
-    per_level = wide.groupBy("level").agg(F.count_distinct("userId").alias("listeners"))
-    total = wide.agg(F.count_distinct("userId").alias("n"))
-    return per_level.select("level", "listeners",
-                            F.try_divide(F.col("listeners").cast("double"), total.scalar()).alias("share"))
+    counted = wide.rollup("level").agg(F.grouping_id().alias("is_total"), F.count_distinct("userId").alias("listeners"))
+    total = F.max(F.when(F.col("is_total") == 1, F.col("listeners"))).over(Window.partitionBy())  # one row per level
+    return (counted.withColumn("share", F.try_divide(F.col("listeners").cast("double"), total))
+            .where("is_total = 0").select("level", "listeners", "share"))
 
 
 def active_users(wide: DataFrame, grain: str = "day") -> DataFrame:

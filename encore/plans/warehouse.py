@@ -34,10 +34,8 @@ from encore.functions.columns import (
 from encore.operators.history import OPEN_END, value_runs
 
 USER_IDENTITY = ["userId", "firstName", "lastName", "gender"]
-CALENDAR_START = _dt.datetime(2025, 1, 1, 0, 0, 0)
+CALENDAR_START = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 CALENDAR_HOURS = 37514
-# Largest lookup (rows) that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 DIM_USERS_COLUMNS = ["userKey", "userId", "firstName", "lastName", "gender", "level",
                      "registration", "rowActivationDate", "rowExpirationDate", "currentRow"]
@@ -49,12 +47,6 @@ WIDE_COLUMNS = ["userKey", "artistKey", "songKey", "dateKey", "locationKey", "ti
                 "artistLongitude", "artistName"]
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup only after checking its row count; otherwise join it normally."""
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
 def dim_users(listens: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """Type-2 history of subscription level, one row per run of one level.
 
@@ -125,7 +117,7 @@ def dim_locations(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
     Unknown state codes become 'NA'; the key hashes the lookup's state name
     before that substitution, so all unknown codes at one place merge.
     """
-    states = broadcast_if_small(state_codes.select(
+    states = (state_codes.select(
         F.col("stateCode").alias("_code"), F.col("stateName").alias("_name")))
     joined = listens.select("city", "state", "lat", "lon", "processed_time").join(
         states, F.col("state") == F.col("_code"), "left")
@@ -149,7 +141,8 @@ def locations_from_places(places: DataFrame) -> DataFrame:
 
 def dim_datetime(spark: SparkSession, start: _dt.datetime = CALENDAR_START,
                  hours: int = CALENDAR_HOURS, literal_weekend: bool = False) -> DataFrame:
-    """Hourly calendar of ``hours`` rows from ``start`` (UTC)."""
+    """Hourly calendar of ``hours`` rows from ``start``; a start without a zone is UTC."""
+    start = start if start.tzinfo else start.replace(tzinfo=_dt.timezone.utc)
     date_hour = F.timestamp_add("HOUR", F.col("id"), F.lit(start).cast("timestamp"))
     base = spark.range(hours).select(date_hour.alias("dateHour"))
     parts = calendar_parts("dateHour", literal_weekend)
@@ -262,8 +255,6 @@ def wide_streams(fact: DataFrame, dims: Dimensions, keep_empty_versions: bool =
                                       F.col("stateName").alias("state"), "latitude", "longitude")
     calendar = dims.calendar.select(F.col("dateKey").alias("_dk"), "hour", "dateHour", "dayOfMonth",
                                     "dayOfWeek")
-    if dims.calendar_hours <= BROADCAST_ROW_LIMIT:
-        calendar = F.broadcast(calendar)
     artists = dims.artists.select(F.col("artistKey").alias("_ak"), F.col("latitude").alias("artistLatitude"),
                                   F.col("longitude").alias("artistLongitude"), "artistName")
     wide = (fact.withColumnRenamed("ts", "timestamp")
@@ -365,17 +356,18 @@ def refresh_warehouse(spark: SparkSession, listens: DataFrame, songs: DataFrame,
     together at the end.  Returns (table_name, rows).
     """
     built = build_dimensions(spark, listens, songs, state_codes, calendar_start, calendar_hours)
+    mark = listens.agg(F.max("processed_time")).first()[0]
     with store.batch():
         saved = Dimensions(
-            users=store.save("dim", "dim_users", built.users),
+            users=store.save("dim", "dim_users", built.users, mark=mark),
             songs=store.save("dim", "dim_songs", built.songs),
             artists=store.save("dim", "dim_artists", built.artists),
-            locations=store.save("dim", "dim_locations", built.locations),
+            locations=store.save("dim", "dim_locations", built.locations, mark=mark),
             calendar=store.save("dim", "dim_datetime", built.calendar),
             calendar_start=calendar_start, calendar_hours=calendar_hours)
         joinable = shared_dimensions(saved)
-        fact = store.save("analytics", "fact_streams", fact_streams(listens, joinable))
-        wide = store.save("analytics", "wide_streams", wide_streams(fact, joinable))
+        fact = store.save("analytics", "fact_streams", fact_streams(listens, joinable), mark=mark)
+        wide = store.save("analytics", "wide_streams", wide_streams(fact, joinable), mark=mark)
     tables = [("dim_users", saved.users), ("dim_songs", saved.songs), ("dim_artists", saved.artists),
               ("dim_locations", saved.locations), ("dim_datetime", saved.calendar),
               ("fact_streams", fact), ("wide_streams", wide)]

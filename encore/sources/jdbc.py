@@ -17,18 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.session import spread
-from encore.streaming.ingest import BATCH_PARTITION, checkpoint_scope, transform_topic
+from encore.streaming.ingest import BATCH_PARTITION, query_scope, transform_topic
 from encore.sources.topics import topic_stream
 
 
 class JdbcLanding:
     """``foreachBatch`` handler appending each topic to ``<prefix><topic>`` once per batch."""
 
-    def __init__(self, url: str, properties: dict, scope: str, topics=schemas.TOPICS,
+    def __init__(self, url: str, properties: dict, checkpoint: str, topics=schemas.TOPICS,
                  table_prefix: str = "", batch_size: int = 1000):
         self.url = url
         self.properties = dict(properties)
-        self.scope = scope
+        self.checkpoint = checkpoint
         self.topics = list(topics)
         self.table_prefix = table_prefix
         self.batch_size = batch_size
@@ -63,7 +63,7 @@ class JdbcLanding:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tag = f"{self.scope}-{batch_id:012d}"
+        tag = f"{query_scope(spark, self.checkpoint)}-{batch_id:012d}"
         batch = spread(batch).persist()
         try:
             for topic in self.topics:
@@ -80,7 +80,7 @@ def start_jdbc_landing(spark: SparkSession, source: dict, url: str, properties:
                        trigger: dict | None = None) -> StreamingQuery:
     """Start landing the topics into database tables; returns the query handle."""
     stream = topic_stream(spark, source).where(F.col("topic").isin(list(topics)))
-    handler = JdbcLanding(url, properties, checkpoint_scope(checkpoint), topics, table_prefix)
+    handler = JdbcLanding(url, properties, checkpoint, topics, table_prefix)
     return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 

@@ -20,9 +20,8 @@ def read_staging(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_staging_dir(spark: SparkSession, path: str, topic: str) -> DataFrame:
     """Read a landed staging table folder (partitioned by year, month, day)."""
-    cols = [f.name for f in schemas.staging_schema(topic).fields]
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(c).cast(schemas.staging_schema(topic)[c].dataType) for c in cols])
+    schema = schemas.staging_schema(topic)
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(schema.fieldNames())
 
 
 def seed_lookups(spark: SparkSession, state_codes: DataFrame, songs: DataFrame,

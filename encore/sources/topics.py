@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from encore import schemas
 from encore.functions.columns import epoch_millis_to_timestamp
@@ -20,20 +21,37 @@ from encore.functions.text_repair import repair_text_column
 from encore.session import read_table, spread, use_utc
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
+def typed(text: Column, dtype: str | DataType) -> Column:
+    """Text as ``dtype``, NULL where it does not convert; ``12.0`` and ``1.7e12`` are whole numbers."""
+    dtype = dtype if isinstance(dtype, str) else dtype.simpleString()
+    if dtype not in ("int", "bigint", "double"):
+        return text.try_cast(dtype)
+    number = F.when(text.rlike(NUMBER), F.trim(text))
+    if dtype == "double":
+        return number.try_cast("double")
+    exact = number.try_cast("decimal(38,10)")
+    return F.coalesce(number.try_cast(dtype), F.when(exact == F.floor(exact), exact.try_cast(dtype)))
+
+
 def message_text(value: Column) -> Column:
     """The message value as text, NULL unless it is valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))
 
 
 def message_map(value: Column) -> Column:
-    """The message as a string map, NULL unless it is one JSON object.
+    """The message as a string map, NULL unless it is exactly one JSON object.
 
-    ``from_json`` already gives NULL for arrays, scalars, ``null`` and broken
-    text; the brace check also rejects an object followed by trailing text.
+    The parser stops after the first value, so the text is put into an array
+    before a marker object: only one complete object leaves the marker second.
     """
-    text = F.trim(message_text(value), F.lit(" \t\n\r"))
-    is_object = text.startswith("{") & text.endswith("}")
-    return F.when(is_object, F.from_json(text, "map<string,string>"))
+    array = F.concat(F.lit("["), message_text(value), F.lit(',{"~":"1"}]'))
+    parsed = F.from_json(array, "array<map<string,string>>", STRICT_JSON)
+    is_one = (F.size(parsed) == 2) & F.try_element_at(parsed, F.lit(2))["~"].eqNullSafe("1")
+    return F.when(is_one, F.try_element_at(parsed, F.lit(1)))
 
 
 def is_malformed(value: Column) -> Column:
@@ -48,7 +66,7 @@ def field_columns(topic: str, m: Column) -> list[Column]:
         raw = m[name]
         if name == "sessionId":
             raw = F.coalesce(m["sessionId"], m["sessionid"])
-        cols.append(raw.try_cast(dtype).alias(name))
+        cols.append(typed(raw, dtype).alias(name))
     return cols
 
 

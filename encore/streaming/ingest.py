@@ -17,7 +17,7 @@ and never see the batch partition.
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,9 +32,14 @@ from encore.sources.topics import enrich, parse_messages, topic_stream
 BATCH_PARTITION = "ingest_batch"
 
 
-def checkpoint_scope(checkpoint: str) -> str:
-    """Stable identity of a streaming query, taken from its checkpoint location."""
-    return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:12]
+def query_scope(spark: SparkSession, checkpoint: str) -> str:
+    """Identity of the running query, which its checkpoint keeps across restarts.
+
+    A new checkpoint at an old path is a new query, so its batches, numbered
+    from 0 again, do not replace rows landed earlier.
+    """
+    stored = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return json.loads(stored)["id"].replace("-", "")
 
 
 def transform_topic(batch: DataFrame, topic: str, processed_time=None) -> DataFrame:
@@ -50,10 +55,10 @@ class TopicLanding:
     caller observe progress (or stop the job at a chosen point).
     """
 
-    def __init__(self, staging_root: str, scope: str, topics=schemas.TOPICS,
+    def __init__(self, staging_root: str, checkpoint: str, topics=schemas.TOPICS,
                  on_written: Callable[[str, int], None] | None = None, processed_time=None):
         self.staging_root = staging_root.rstrip("/")
-        self.scope = scope
+        self.checkpoint = checkpoint
         self.topics = list(topics)
         self.on_written = on_written
         self.processed_time = processed_time
@@ -61,7 +66,7 @@ class TopicLanding:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
         try:
-            tag = f"{self.scope}-{batch_id:012d}"
+            tag = f"{query_scope(batch.sparkSession, self.checkpoint)}-{batch_id:012d}"
             for topic in self.topics:
                 out = transform_topic(batch, topic, self.processed_time).withColumn(
                     BATCH_PARTITION, F.lit(tag))
@@ -85,7 +90,7 @@ def start_ingest(spark: SparkSession, source: dict, staging_root: str, checkpoin
     ``{"availableNow": True}`` drains what is available and stops.
     """
     stream = topic_stream(spark, source).where(F.col("topic").isin(list(topics)))
-    handler = TopicLanding(staging_root, checkpoint_scope(checkpoint), topics, on_written)
+    handler = TopicLanding(staging_root, checkpoint, topics, on_written)
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "10 seconds"})))

@@ -52,6 +52,7 @@ def test_watermarked_counts_never_exceed_batch(spark, sf0001):
     plays = aggregates.listen_plays(read_messages(spark, sf0001))
     batch = plays.groupBy(F.window("ts", "1 minute")).agg(F.count(F.lit(1)).alias("n")).select(
         F.col("window.start").alias("window_start"), "n")
+    assert windows.count() > 0
     joined = windows.join(batch, "window_start")
     assert joined.count() == windows.count()
     assert joined.where(F.col("plays") > F.col("n")).count() == 0
@@ -62,4 +63,4 @@ def test_stream_dedup_leaves_one_row_per_play(spark, sf0001):
     key = ["userId", "sessionid", "itemInSession", "ts"]
     assert out.groupBy(*key).count().where("count > 1").count() == 0
     listens = spark.read.parquet(f"{sf0001}/listen_events.parquet")
-    assert out.select(*key).distinct().count() == listens.where("ts is not null").select(*key).distinct().count()
+    assert out.select(*key).distinct().count() == listens.select(*key).distinct().count()
