@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators.quantiles import approx_percentiles, exact_percentiles
+from encore.operators.quantiles import exact_percentiles
 from encore.session import new_run_folder, use_utc
 from encore.sources.tables import read_staging
 
