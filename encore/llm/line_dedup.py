@@ -18,39 +18,47 @@ from encore.session import read_table
 # A word as a number that sorts by falling length, then by hash.
 WORD_SET = r"""sort_array(array_distinct(transform(filter(split(line, '[\\x20\\x09-\\x0D]+'), w -> w != ''),
     w -> shiftleft(255L - least(length(w), 255), 55) | (xxhash64(w) & 36028797018963967))))"""
-PREFIX = "size(words) - int(ceil(size(words) * 4 / 5)) + 1"
+# The first words of a set, as short hashes: chance matches only add pairs to verify.
+PREFIX = """transform(slice(words, 1, size(words) - int(ceil(size(words) * 4 / 5)) + 1),
+    w -> cast((w & 4294967295) - 2147483648 as int))"""
+# One bit for each word: two sets differ in at least as many words as their bits do.
+PARITY = "aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))"
 
 
-def _similar_pairs(later: DataFrame, earlier: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar_pairs(later: DataFrame, earlier: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Sets of ``later`` that have a similar, earlier set among the entries they meet in ``earlier``."""
     y, x = later.alias("y"), earlier.alias("x")
-    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
-    pairs = (y.join(x, F.col("y.word") == F.col("x.word"))
-             .where((F.col("x.first") < F.col("y.first")) & F.expr("5 * x.n >= 4 * y.n and 5 * y.n >= 4 * x.n")
-                    & (9 * most >= 4 * (F.col("x.n") + F.col("y.n"))))
-             .select(F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y")).distinct())
-    words = sets.select("set_id", "words")
-    both = (pairs.join(words.withColumnsRenamed({"set_id": "x", "words": "x_words"}), "x")
-            .join(words.withColumnsRenamed({"set_id": "y", "words": "y_words"}), "y"))
+    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    pairs = saved(y.join(x, F.col("y.word") == F.col("x.word"))
+                  .where(F.expr("x.set_id != y.set_id and coalesce(x.doc_id <= y.doc_id, x.doc_id is null)"
+                                " and 5 * x.n >= 4 * y.n and 5 * y.n >= 4 * x.n"
+                                " and 9 * bit_count(x.parity ^ y.parity) <= x.n + y.n")
+                         & (9 * most >= 4 * (F.col("x.n") + F.col("y.n"))))
+                  .select(F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y")).distinct(), "line-pairs")
+    # The words of the sets in question are read again from the first line that has them.
+    asked = saved(pairs.select(F.explode(F.array("x", "y")).alias("set_id")).distinct().join(sets, "set_id")
+                  .select("set_id", "first", F.col("first.key").alias("key")), "lines-to-verify")
+    words = saved(texts.join(asked, "key").withColumn("line", F.expr("split(text, '\n')[first.line_no]"))
+                  .select("set_id", "first", F.expr(WORD_SET).alias("words")), "words-to-verify")
+    both = (pairs.join(words.toDF("x", "x_first", "x_words"), "x").join(words.toDF("y", "y_first", "y_words"), "y"))
     shared = F.size(F.array_intersect("x_words", "y_words"))
-    return both.where(9 * shared >= 4 * (F.size("x_words") + F.size("y_words"))).select(F.col("y").alias("set_id")).distinct()
+    return (both.where((F.col("x_first") < F.col("y_first")) & (9 * shared >= 4 * (F.size("x_words") + F.size("y_words"))))
+            .select(F.col("y").alias("set_id")).distinct())
 
 
-def repeated_sets(sets: DataFrame) -> DataFrame:
+def repeated_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """``set_id`` of every word set that is similar to one with an earlier ``first`` place.
 
     Sets are first compared with the earliest set behind each of their prefix words
     only.  That settles groups of near copies in one step, however large; what it
     leaves open is compared with all earlier sets.
     """
-    entries = saved(sets.select("set_id", "first", F.size("words").alias("n"),
-                                F.posexplode(F.expr(f"slice(words, 1, {PREFIX})")).alias("place", "word"))
-                    .withColumn("place", F.col("place") + 1), "line-prefixes")
-    heads = entries.groupBy("word").agg(F.min_by(F.struct("set_id", "first", "n", "place"), "first").alias("head"),
+    entries = sets.select(F.posexplode("prefix").alias("place", "word"), "set_id", "first.doc_id", "n", "parity")
+    heads = entries.groupBy("word").agg(F.min(F.struct("doc_id", "set_id", "n", "place", "parity")).alias("head"),
                                         F.count("*").alias("size")).where("size > 1").select("word", "head.*")
-    settled = saved(_similar_pairs(entries, heads, sets), "settled-lines")
+    settled = saved(_similar_pairs(entries, heads, sets, texts), "settled-lines")
     left = entries.join(settled, "set_id", "left_anti")
-    return settled.unionByName(_similar_pairs(left, entries, sets))
+    return settled.unionByName(_similar_pairs(left, entries, sets, texts))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -63,14 +71,17 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     place: Column = F.struct("doc_id", "line_no", "key")
-    lines = saved(keyed.distinct().select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-                  .withColumn("words", F.expr(WORD_SET)).where("size(words) > 0")
-                  .select("key", "doc_id", "line_no", "words", F.xxhash64("words").alias("set_id")), "lines")
-    sets = saved(lines.groupBy("set_id").agg(F.min(place).alias("first"), F.first("words").alias("words")), "line-sets")
-    gone = repeated_sets(sets).distinct().withColumn("gone", F.lit(True))
-    removed = (lines.select("key", "doc_id", "line_no", "set_id").join(sets.select("set_id", "first"), "set_id")
-               .join(gone, "set_id", "left").where(F.coalesce("gone", F.lit(False)) | (place > F.col("first")))
-               .groupBy("key").agg(F.collect_set("line_no").alias("removed")))
+    lines = saved(keyed.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+                  .where(r"line rlike '[^\\x20\\x09-\\x0D]'").withColumn("words", F.expr(WORD_SET))
+                  .select("key", "doc_id", "line_no", F.xxhash64("words").alias("set_id"), F.size("words").alias("n"),
+                          F.expr(PREFIX).alias("prefix"), F.expr(PARITY).alias("parity")), "lines")
+    sets = saved(lines.groupBy("set_id").agg(F.min(place).alias("first"), *(F.first(c).alias(c) for c in (
+        "n", "prefix", "parity"))), "line-sets")
+    gone = repeated_sets(sets, keyed.select("key", "text")).withColumn("gone", F.lit(True))
+    firsts = sets.select("set_id", "first").join(gone, "set_id", "left")
+    removed = saved(lines.select("key", "doc_id", "line_no", "set_id").join(firsts, "set_id")
+                    .where(F.coalesce("gone", F.lit(False)) | (place > F.col("first")))
+                    .groupBy("key").agg(F.collect_set("line_no").alias("removed")), "removed-lines")
     found = (keyed.join(removed, "key", "left").withColumn("lines", F.split("text", "\n"))
              .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>"))))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])")
