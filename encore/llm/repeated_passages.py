@@ -3,17 +3,20 @@
 Comparing every 100-byte window with all others would move many times the corpus.
 Instead, each window is represented by the smallest hash among its 37-byte substrings.
 Neighbouring windows mostly share it and form a run, so equal passages give equal runs.
-Runs whose whole bytes stand earlier are settled at once.  Only where runs share the
-smallest hash but differ in their bytes, at the edges of passages, are single windows
-compared.  Prefix sums of a polynomial hash give the hash of any substring in one step.
+Runs whose whole bytes stand earlier are settled at once.  Where runs share the smallest
+hash but differ in their bytes, at the edges of passages, the same is done with shorter
+runs, and what they leave open with single windows.  Prefix sums of a polynomial hash
+give the hash of any substring in one step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -22,14 +25,14 @@ from encore.llm.storage import saved
 from encore.session import read_table
 
 WINDOW = 100
-SHARED = 64
-INNER = WINDOW - SHARED + 1
-SEGMENT = 1 << 18
+# Neighbouring windows that share a substring, in the successive steps; powers of two.
+SHARED = (64, 8, 1)
+SEGMENT = 1 << 16
 BASE = 0x5851F42D4C957F2D
 
 
 def _powers(base: int) -> np.ndarray:
-    factors = np.full(SEGMENT + 2 * WINDOW, base, np.uint64)
+    factors = np.full(2 * (SEGMENT + WINDOW), base, np.uint64)
     factors[0] = 1
     return np.multiply.accumulate(factors)
 
@@ -39,7 +42,7 @@ UP, DOWN = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
 
 class SubstringHashes:
-    """64-bit hashes of any substrings of one segment."""
+    """64-bit hashes of any substrings of some bytes."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[data] * DOWN[:len(data)], dtype=np.uint64)])
@@ -51,44 +54,61 @@ class SubstringHashes:
         return x ^ (x >> np.uint64(29))
 
 
-def segments(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """Pieces of a text that hold every window exactly once, with their offsets."""
-    data = np.frombuffer(text, np.uint8)
-    for start in range(0, len(data) - WINDOW + 1, SEGMENT):
-        yield start, data[start:start + SEGMENT + WINDOW - 1]
-
-
-def runs(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-    """(shared hash, hash of all bytes, first window, number of windows, may repeat itself) of all runs."""
-    for offset, data in segments(text):
-        hashes, n = SubstringHashes(data), len(data)
-        inner = hashes.of(slice(0, n - INNER + 1), slice(INNER, n + 1))
-        least = inner
-        for shift in (1, 2, 4, 8, 16, 32):
-            least = np.minimum(least[:-shift], least[shift:])
-        first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-        count = np.diff(np.append(first, len(least)))
-        last, shared = first + count - 1, least[first]
-        views = np.lib.stride_tricks.sliding_window_view(inner, SHARED)
-        head, tail = views[first] == shared[:, None], views[last] == shared[:, None]
-        once = ((count <= SHARED) & (head.sum(1) == 1) & (tail.sum(1) == 1)
-                & (first + head.argmax(1) == last + tail.argmax(1)))
-        yield (shared.view(np.int64), hashes.of(first, last + WINDOW, salt=1).view(np.int64), first + offset, count, ~once)
-
-
-def _batches(docs: Iterator[pa.RecordBatch], rows_of, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One batch of rows for each document, joined to batches of a useful size."""
-    held, size = [], 0
-    for batch in docs:
-        for row in zip(*batch.columns):
-            for arrays in rows_of(*row):
-                held.append(pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, schema.types)], schema=schema))
-                size += len(arrays[0])
-            if size > 50_000:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held, size = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+def runs(texts: pa.Array, shared: int, spans: pa.Array | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, first window, number of windows, shared hash, hash of all bytes, may repeat itself) of all runs.
+
+    ``shared`` neighbouring windows have a common substring; with 1 every window is a run.
+    ``spans`` are the windows in question of each text, as lists of ``start`` and ``n``.
+    The texts are hashed together, about a segment at a time.  Runs never cross the
+    segments of a text, so they don't depend on the texts beside it.
+    """
+    texts = texts.cast(pa.large_binary())
+    places = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if places[0] == places[-1]:
+        return
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[:places[-1]]
+    if spans is None:
+        begin, end = places[:-1], np.maximum(places[:-1], places[1:] - WINDOW + 1)
+    else:
+        begin = places[pc.list_parent_indices(spans)] + pc.struct_field(spans.flatten(), "start").to_numpy()
+        end = begin + pc.struct_field(spans.flatten(), "n").to_numpy()
+    marks = np.zeros(len(data) + 1, np.int8)
+    np.add.at(marks, begin, 1)
+    np.add.at(marks, end, -1)
+    wanted = np.cumsum(marks, dtype=np.int8).view(bool)
+
+    edges = np.concatenate([np.arange(a, b, SEGMENT) for a, b in zip(places[:-1], places[1:])])
+    cuts = np.unique(np.searchsorted(edges, np.arange(edges[0], edges[-1] + 1, SEGMENT)))
+    for cut, following in zip(cuts, [*cuts[1:], len(edges)]):
+        offset, stop = edges[cut], edges[following] if following < len(edges) else len(data)
+        part = data[offset:stop + WINDOW - 1]
+        asked = wanted[offset:min(stop, offset + len(part) - WINDOW + 1)]
+        if not asked.any():
+            continue
+        hashes = SubstringHashes(part)
+        if shared == 1:
+            first = last = np.flatnonzero(asked)
+            found, content = hashes.of(first, first + WINDOW), hashes.of(first, first + WINDOW // 2, salt=1)
+            loops = np.zeros(len(first), bool)
+        else:
+            length = WINDOW - shared + 1
+            inner = hashes.of(slice(0, len(part) - length + 1), slice(length, len(part) + 1))
+            least, shift = inner, 1
+            while shift < shared:
+                least, shift = np.minimum(least[:-shift], least[shift:]), 2 * shift
+            least = least[:len(asked)]
+            joined = np.zeros(len(asked) + 1, bool)
+            joined[1:-1] = (least[1:] == least[:-1]) & asked[1:] & asked[:-1]
+            inside = edges[cut:following] - offset
+            joined[inside[inside < len(asked)]] = False
+            first, last = np.flatnonzero(asked & ~joined[:-1]), np.flatnonzero(asked & ~joined[1:])
+            found, content = least[first], hashes.of(first, last + WINDOW, salt=1)
+            views = np.lib.stride_tricks.sliding_window_view(inner, shared)
+            head, tail = views[first] == found[:, None], views[last] == found[:, None]
+            loops = ((last - first >= shared) | (head.sum(1) != 1) | (tail.sum(1) != 1)
+                     | (first + head.argmax(1) != last + tail.argmax(1)))
+        text = np.searchsorted(places, first + offset, "right") - 1
+        yield text, first + offset - places[text], last - first + 1, found.view(np.int64), content.view(np.int64), loops
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -98,47 +118,35 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     order = F.struct("doc_id", "start", "key")
 
-    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("shared", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
-                            ("loops", pa.bool_()), ("doc_id", pa.int64()), ("key", pa.int64())])
-        yield from _batches(batches, lambda key, doc_id, text: (
-            (*found, np.full(len(found[0]), doc_id.as_py()), np.full(len(found[0]), key.as_py()))
-            for found in runs(text.as_py())), schema)
-
-    found = docs.select("key", "doc_id", "text").mapInArrow(
-        list_runs, "shared long, content long, start int, n int, loops boolean, doc_id long, key long")
-    groups = (found.groupBy("shared").agg(F.count("*").alias("size"), F.max("loops").alias("any_loops"),
-                                          (F.min("content") != F.max("content")).alias("differ"))
-              .where("size > 1 or any_loops").drop("size"))
-    hits = saved(found.join(groups, "shared"), "repeated-runs")
-    firsts = hits.groupBy("shared", "content").agg(F.min(order).alias("first"))
-    hits = saved(hits.join(firsts, ["shared", "content"]).withColumn("later", order > F.col("first")).drop("first"), "runs")
-    whole = hits.where("later").select("key", "start", F.expr(f"start + n + {WINDOW - 1}").alias("stop"))
-
-    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("start", pa.int32()), ("doc_id", pa.int64()), ("key", pa.int64())])
-
-        def windows(key, doc_id, text, spans):
-            wanted = np.zeros(len(text.as_py()), bool)
-            for span in spans.as_py():
-                wanted[span["start"]:span["start"] + span["n"]] = True
-            for offset, data in segments(text.as_py()):
-                at = np.flatnonzero(wanted[offset:offset + len(data) - WINDOW + 1])
-                hashes = SubstringHashes(data)
-                half = hashes.of(at, at + WINDOW // 2, salt=2)
-                yield (hashes.of(at, at + WINDOW).view(np.int64), half.view(np.int64), at + offset,
-                       np.full(len(at), doc_id.as_py()), np.full(len(at), key.as_py()))
-
-        yield from _batches(batches, windows, schema)
-
-    edges = (hits.where("not later and (differ or loops)").groupBy("key")
-             .agg(F.collect_list(F.struct("start", "n")).alias("spans")))
-    windows = saved(docs.join(edges, "key").select("key", "doc_id", "text", "spans").mapInArrow(
-        list_windows, "a long, b long, start int, doc_id long, key long"), "edge-windows")
-    earliest = windows.groupBy("a", "b").agg(F.min(order).alias("first"), F.count("*").alias("size")).where("size > 1")
-    single = (windows.join(earliest, ["a", "b"]).where(order > F.col("first"))
-              .select("key", "start", F.expr(f"start + {WINDOW}").alias("stop")))
-    return whole.unionByName(single)
+    def runs_of(docs: DataFrame, shared: int) -> DataFrame:
+        def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                spans = batch["spans"] if "spans" in batch.schema.names else None
+                for text, start, n, found, content, loops in runs(batch["text"], shared, spans):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found), pa.array(content), pa.array(start, pa.int32()), pa.array(n, pa.int32()),
+                         pa.array(loops), batch["doc_id"].take(pa.array(text)), batch["key"].take(pa.array(text))],
+                        ["shared", "content", "start", "n", "loops", "doc_id", "key"])
+
+        return docs.mapInArrow(
+            list_runs, "shared long, content long, start int, n int, loops boolean, doc_id long, key long")
+
+    ranges = []
+    open_docs = docs.select("key", "doc_id", "text")
+    for shared in SHARED:
+        found = runs_of(open_docs, shared)
+        groups = (found.groupBy("shared").agg(F.count("*").alias("size"), F.max("loops").alias("any_loops"),
+                                              (F.min("content") != F.max("content")).alias("differ"))
+                  .where("size > 1 or any_loops").drop("size", "any_loops"))
+        hits = saved(found.join(groups, "shared"), "repeated-runs")
+        firsts = hits.groupBy("shared", "content").agg(F.min(order).alias("first"))
+        hits = saved(hits.join(firsts, ["shared", "content"])
+                     .select("key", "start", "n", (order > F.col("first")).alias("later"),
+                             F.expr("differ or loops").alias("open")).where("later or open"), "runs")
+        ranges.append(hits.where("later").select("key", "start", F.expr(f"start + n + {WINDOW - 1}").alias("stop")))
+        spans = hits.where("not later").groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+        open_docs = docs.join(spans, "key").select("key", "doc_id", "text", "spans")
+    return reduce(DataFrame.unionByName, ranges)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -153,19 +161,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").alias("id"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    ranges = repeated_ranges(keyed).groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
+    ranges = repeated_ranges(keyed).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
     @arrow_udf("struct<kept:binary,removed:array<struct<start:int,stop:int>>>")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts, ranges):
             text, spans, kept, end = text.as_py(), [], [], 0
-            for r in found.as_py() or []:
-                if spans and r["start"] <= spans[-1]["stop"]:
-                    spans[-1]["stop"] = max(spans[-1]["stop"], r["stop"])
-                else:
-                    spans.append(r)
+            if found.is_valid:
+                start, stop = (pc.struct_field(found.values, name).to_numpy() for name in ("start", "stop"))
+                start, stop = np.sort(start), np.sort(stop)
+                apart = start[1:] > stop[:-1]
+                spans = [{"start": a, "stop": b} for a, b in zip(start[np.append(True, apart)].tolist(),
+                                                                 stop[np.append(apart, True)].tolist())]
             for s in spans:
                 kept.append(text[end:s["start"]])
                 end = s["stop"]

@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from encore.llm import repeated_passages
 from encore.llm.repeated_passages import remove_repeats
 
@@ -37,10 +39,22 @@ def test_removed_bytes_match_a_plain_search(spark, monkeypatch):
         assert bytes(r.kept) == want[-1 if r.doc_id is None else r.doc_id, bytes(r.text)], r.doc_id
 
 
-def test_long_texts_are_cut_into_segments():
-    text = random.Random(1).randbytes(repeated_passages.SEGMENT + 5000)
-    starts = [p for found in repeated_passages.runs(text) for s, n in zip(found[2], found[3]) for p in range(s, s + n)]
-    assert starts == list(range(len(text) - 99))
+def test_every_window_is_in_one_run():
+    rng = random.Random(1)
+    texts = [rng.randbytes(n) for n in (0, 99, 100, 3 * repeated_passages.SEGMENT + 5000, 0, 250, 70_000, 10)]
+    windows = [(i, p) for i, text in enumerate(texts) for p in range(len(text) - 99)]
+    for shared in repeated_passages.SHARED:
+        found = [list(zip(*part[:3])) for part in repeated_passages.runs(pa.array(texts), shared)]
+        assert [(i, p) for part in found for i, start, n in part for p in range(start, start + n)] == windows
+
+
+def test_runs_do_not_depend_on_neighbouring_texts():
+    rng = random.Random(2)
+    texts = [rng.randbytes(n) for n in (40_000, 200_000, 500, 150_000)]
+    for shared in repeated_passages.SHARED:
+        together = [row[1:] for part in repeated_passages.runs(pa.array(texts), shared) for row in zip(*part)]
+        alone = [row[1:] for text in texts for part in repeated_passages.runs(pa.array([text]), shared) for row in zip(*part)]
+        assert together == alone
 
 
 def test_no_documents(spark):
