@@ -21,8 +21,9 @@ WORD_SET = r"""sort_array(array_distinct(transform(filter(split(line, '[\\x20\\x
 # The first words of a set, as short hashes: chance matches only add pairs to verify.
 PREFIX = """transform(slice(words, 1, size(words) - int(ceil(size(words) * 4 / 5)) + 1),
     w -> cast((w & 4294967295) - 2147483648 as int))"""
-# One bit for each word: two sets differ in at least as many words as their bits do.
-PARITY = "aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))"
+# One of 128 bits for each word: two sets differ in at least as many words as their bits do.
+EVEN = "aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(shiftright(w, 6) & 1 ^ 1, cast(w & 63 as int)))"
+ODD = "aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(shiftright(w, 6) & 1, cast(w & 63 as int)))"
 
 
 def _similar_pairs(later: DataFrame, earlier: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def _similar_pairs(later: DataFrame, earlier: DataFrame, sets: DataFrame, texts:
     pairs = saved(y.join(x, F.col("y.word") == F.col("x.word"))
                   .where(F.expr("x.set_id != y.set_id and coalesce(x.doc_id <= y.doc_id, x.doc_id is null)"
                                 " and 5 * x.n >= 4 * y.n and 5 * y.n >= 4 * x.n"
-                                " and 9 * bit_count(x.parity ^ y.parity) <= x.n + y.n")
+                                " and 9 * (bit_count(x.even ^ y.even) + bit_count(x.odd ^ y.odd)) <= x.n + y.n")
                          & (9 * most >= 4 * (F.col("x.n") + F.col("y.n"))))
                   .select(F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y")).distinct(), "line-pairs")
     # The words of the sets in question are read again from the first line that has them.
@@ -53,8 +54,8 @@ def repeated_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     only.  That settles groups of near copies in one step, however large; what it
     leaves open is compared with all earlier sets.
     """
-    entries = sets.select(F.posexplode("prefix").alias("place", "word"), "set_id", "first.doc_id", "n", "parity")
-    heads = entries.groupBy("word").agg(F.min(F.struct("doc_id", "set_id", "n", "place", "parity")).alias("head"),
+    entries = sets.select(F.posexplode("prefix").alias("place", "word"), "set_id", "first.doc_id", "n", "even", "odd")
+    heads = entries.groupBy("word").agg(F.min(F.struct("doc_id", "set_id", "n", "place", "even", "odd")).alias("head"),
                                         F.count("*").alias("size")).where("size > 1").select("word", "head.*")
     settled = saved(_similar_pairs(entries, heads, sets, texts), "settled-lines")
     left = entries.join(settled, "set_id", "left_anti")
@@ -74,9 +75,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = saved(keyed.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
                   .where(r"line rlike '[^\\x20\\x09-\\x0D]'").withColumn("words", F.expr(WORD_SET))
                   .select("key", "doc_id", "line_no", F.xxhash64("words").alias("set_id"), F.size("words").alias("n"),
-                          F.expr(PREFIX).alias("prefix"), F.expr(PARITY).alias("parity")), "lines")
+                          F.expr(PREFIX).alias("prefix"), F.expr(EVEN).alias("even"), F.expr(ODD).alias("odd")), "lines")
     sets = saved(lines.groupBy("set_id").agg(F.min(place).alias("first"), *(F.first(c).alias(c) for c in (
-        "n", "prefix", "parity"))), "line-sets")
+        "n", "prefix", "even", "odd"))), "line-sets")
     gone = repeated_sets(sets, keyed.select("key", "text")).withColumn("gone", F.lit(True))
     firsts = sets.select("set_id", "first").join(gone, "set_id", "left")
     removed = saved(lines.select("key", "doc_id", "line_no", "set_id").join(firsts, "set_id")
