@@ -96,8 +96,8 @@ def incremental_refresh(spark: SparkSession, store, listens: DataFrame, songs: D
     ``listens`` is the whole landed table; only rows after the stored mark
     count as new.  Songs and artists are rebuilt each time.  If that changes them,
     or if the user history was updated on its own since the fact was built, all
-    plays get their keys anew; else only those of touched users.  ``mark`` overrides the new mark (default: the largest
-    processed_time read).
+    plays get their keys anew; else only those of touched users.  ``mark`` overrides
+    the new mark (default: the largest processed_time read).
     """
     previous = stored_mark(store)
     new_mark = mark if mark is not None else listens.agg(F.max("processed_time")).first()[0]
@@ -147,6 +147,28 @@ def incremental_refresh(spark: SparkSession, store, listens: DataFrame, songs: D
         return store.save("analytics", "wide_streams", wide_streams(fact, new), mark=new_mark)
 
 
+def replace_song_catalog(store, listens: DataFrame, songs: DataFrame) -> DataFrame:
+    """Take a new song catalog into the standing warehouse; returns the wide table.
+
+    Songs and artists are rebuilt, and the plays that the warehouse already holds get
+    their keys anew from ``listens``.  Plays landed since its mark wait for the next
+    refresh.  Users, locations and the calendar stay.  A catalog that gives the same
+    songs and artists writes nothing.
+    """
+    new_songs, new_artists = dim_songs(songs), dim_artists(songs)
+    if not (_differ(store.read("dim", "dim_songs"), new_songs) or _differ(store.read("dim", "dim_artists"), new_artists)):
+        return store.read("analytics", "wide_streams")
+    mark = store.mark("analytics", "fact_streams")
+    held = listens if mark is None else listens.where(F.col("processed_time") <= F.lit(mark))
+    with store.batch():
+        dims = shared_dimensions(Dimensions(
+            users=store.read("dim", "dim_users"), songs=store.save("dim", "dim_songs", new_songs),
+            artists=store.save("dim", "dim_artists", new_artists), locations=store.read("dim", "dim_locations"),
+            calendar=store.read("dim", "dim_datetime")))
+        fact = store.save("analytics", "fact_streams", fact_streams(held, dims), mark=mark)
+        return store.save("analytics", "wide_streams", wide_streams(fact, dims), mark=mark)
+
+
 def incremental_dim_users(store, listens: DataFrame, mark=None) -> DataFrame:
     """Update only the user history; returns the new ``dim_users``."""
     previous = store.mark(*MARK_TABLE)
