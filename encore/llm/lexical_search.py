@@ -29,7 +29,7 @@ from encore.llm.decontamination import words_of
 from encore.llm.storage import saved
 from encore.session import read_table
 
-SEGMENT_BYTES = 32 << 20
+SEGMENT_BYTES = 16 << 20
 ITEMS_PER_PASS = 50_000
 ITEMS_AT_ONCE = 256
 SCORES_AT_ONCE = 1 << 22
@@ -47,36 +47,35 @@ def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(values, kind))
 
 
-def segment_strata(ids: np.ndarray, texts: list[list[bytes]], n_docs: int, n_words: int) -> pa.RecordBatch:
+def segment_strata(ids: list[int], texts: list[np.ndarray], words: list[bytes], n_docs: int, n_words: int) -> pa.RecordBatch:
     """Index of one segment: a row for each normaliser ``m`` among its documents.
 
+    ``texts`` are the documents as places in ``words``.
     ``docs`` are the stratum's document ids and ``terms`` its words.  Word ``i`` has
     ``groups[i]`` groups of documents with equal ``tf``; ``sizes`` counts the documents
     of each group, and ``postings`` gives their places in ``docs``.
     """
-    lengths = np.array([len(words) for words in texts], np.int64)
+    ids, lengths = np.array(ids, np.int64), np.array([len(text) for text in texts], np.int64)
     norms = {n: 25 + 75 * n * n_docs // n_words for n in set(lengths.tolist())}
     m = np.array([norms[n] for n in lengths.tolist()], np.int64)
     order = np.lexsort((ids, m))
     ids, m, texts = ids[order], m[order], [texts[i] for i in order]
     norms, first_doc, stratum = np.unique(m, return_index=True, return_inverse=True)
 
-    numbers: dict[bytes, int] = {}
-    words = np.fromiter((numbers.setdefault(w, len(numbers)) for t in texts for w in t), np.int64, int(lengths.sum()))
     owners = np.repeat(np.arange(len(texts)), lengths[order])
     # One entry per document and word, then ordered by stratum, word, tf and document.
-    pairs, tf = np.unique(words * len(texts) + owners, return_counts=True)
-    words, owners = pairs // len(texts), pairs % len(texts)
-    by_group = np.lexsort((tf, words, stratum[owners]))
-    words, owners, tf = words[by_group], owners[by_group], tf[by_group]
+    pairs, tf = np.unique(np.concatenate(texts) * np.int64(len(texts)) + owners, return_counts=True)
+    terms, owners = pairs // len(texts), pairs % len(texts)
+    by_group = np.lexsort((tf, terms, stratum[owners]))
+    terms, owners, tf = terms[by_group], owners[by_group], tf[by_group]
     strata = stratum[owners]
 
-    new_term = np.flatnonzero(np.diff(words, prepend=-1) | np.diff(strata, prepend=-1))
+    new_term = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(strata, prepend=-1))
     new_group = np.union1d(new_term, np.flatnonzero(np.diff(tf, prepend=-1)))
     terms_end = np.searchsorted(strata[new_term], np.arange(len(norms)), "right")
     groups_end = np.searchsorted(strata[new_group], np.arange(len(norms)), "right")
     postings_end = np.searchsorted(strata, np.arange(len(norms)), "right")
-    spellings = pa.array(list(numbers), pa.binary()).take(pa.array(words[new_term]))
+    spellings = pa.array(words, pa.binary()).take(pa.array(terms[new_term]))
     return pa.RecordBatch.from_arrays([
         pa.array(norms), _lists(ids, np.append(first_doc[1:], len(ids)), pa.int64()),
         pa.ListArray.from_arrays(pa.array(np.concatenate(([0], terms_end)), pa.int32()), spellings),
@@ -101,19 +100,19 @@ def index_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     n_docs, n_words = counts[0], counts[1]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, held, size = [], [], 0
+        ids, held, places, size = [], [], {}, 0
         for batch in batches:
             for doc_id, text in zip(batch.column("id"), batch.column("text")):
                 words = words_of(text.as_py())
                 if words:
                     ids.append(doc_id.as_py())
-                    held.append(words)
+                    held.append(np.array([places.setdefault(w, len(places)) for w in words], np.int32))
                     size += len(text.as_buffer())
                 if size >= SEGMENT_BYTES:
-                    yield segment_strata(np.array(ids, np.int64), held, n_docs, n_words)
-                    ids, held, size = [], [], 0
+                    yield segment_strata(ids, held, list(places), n_docs, n_words)
+                    ids, held, places, size = [], [], {}, 0
         if held:
-            yield segment_strata(np.array(ids, np.int64), held, n_docs, n_words)
+            yield segment_strata(ids, held, list(places), n_docs, n_words)
 
     return saved(texts.mapInArrow(index, STRATA), "lexical-index")
 
