@@ -29,7 +29,8 @@ from encore.llm.decontamination import words_of
 from encore.llm.storage import saved
 from encore.session import read_table
 
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 4 << 20
+STRATA_AT_ONCE = 500
 ITEMS_PER_PASS = 50_000
 ITEMS_AT_ONCE = 256
 SCORES_AT_ONCE = 1 << 22
@@ -233,9 +234,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "
 
         def rank(batches: Iterator[pa.RecordBatch], weighted=weighted) -> Iterator[pa.RecordBatch]:
             blocks = [Ranking(weighted[i:i + ITEMS_AT_ONCE], k) for i in range(0, len(weighted), ITEMS_AT_ONCE)]
-            for batch in batches:
+            for strata in (b.slice(i, STRATA_AT_ONCE) for b in batches for i in range(0, b.num_rows, STRATA_AT_ONCE)):
                 for ranking in blocks:
-                    ranking.search(batch)
+                    ranking.search(strata)
             best = [(i * ITEMS_AT_ONCE + j, doc, -score) for i, ranking in enumerate(blocks)
                     for j, docs in enumerate(ranking.best) for score, doc in docs]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*best) if best else ([], [], []))],
