@@ -14,6 +14,7 @@ scores already found.  The result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import numpy as np
@@ -30,10 +31,10 @@ from encore.llm.storage import saved
 from encore.session import read_table
 
 SEGMENT_BYTES = 4 << 20
-STRATA_AT_ONCE = 500
+STRATA_PER_BATCH = 200
 ITEMS_PER_PASS = 50_000
 ITEMS_AT_ONCE = 256
-SCORES_AT_ONCE = 1 << 22
+SCORES_AT_ONCE = 1 << 20
 
 STRATA = """m long, docs array<long>, terms array<binary>, groups array<int>, tf array<int>, sizes array<int>,
             postings array<int>"""
@@ -126,6 +127,20 @@ def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray | pa.Array, np
     return values if column == "terms" else values.to_numpy(), ends - ends[0]
 
 
+@contextmanager
+def few_rows_per_batch(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside read ``STRATA_PER_BATCH`` rows at a time, since each holds many documents."""
+    settings = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name in settings:
+            spark.conf.set(name, STRATA_PER_BATCH)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def document_frequencies(index: DataFrame, terms: list[bytes]) -> dict[bytes, int]:
     """Number of documents that hold each of ``terms``; those that none holds are absent."""
     known = pa.array(terms, pa.binary())
@@ -144,7 +159,8 @@ def document_frequencies(index: DataFrame, terms: list[bytes]) -> dict[bytes, in
 
     counted = (index.select("terms", "groups", "sizes").mapInArrow(count, "term long, df long")
                .groupBy("term").agg(F.sum("df").alias("df")))
-    return {terms[r.term]: r.df for r in counted.collect()}
+    with few_rows_per_batch(index.sparkSession):
+        return {terms[r.term]: r.df for r in counted.collect()}
 
 
 class Ranking:
@@ -234,9 +250,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "
 
         def rank(batches: Iterator[pa.RecordBatch], weighted=weighted) -> Iterator[pa.RecordBatch]:
             blocks = [Ranking(weighted[i:i + ITEMS_AT_ONCE], k) for i in range(0, len(weighted), ITEMS_AT_ONCE)]
-            for strata in (b.slice(i, STRATA_AT_ONCE) for b in batches for i in range(0, b.num_rows, STRATA_AT_ONCE)):
+            for batch in batches:
                 for ranking in blocks:
-                    ranking.search(strata)
+                    ranking.search(batch)
             best = [(i * ITEMS_AT_ONCE + j, doc, -score) for i, ranking in enumerate(blocks)
                     for j, docs in enumerate(ranking.best) for score, doc in docs]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*best) if best else ([], [], []))],
@@ -247,8 +263,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "
                   .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
         names = spark.createDataFrame([(i, r[0]) for i, r in enumerate(block)],
                                       f"query long, `{id_column}` {queries.schema[id_column].dataType.simpleString()}")
-        results = results.unionByName(
-            saved(ranked.join(names, "query").select(id_column, "rank", "doc_id", "score"), "search-results"))
+        with few_rows_per_batch(spark):
+            found = saved(ranked.join(names, "query").select(id_column, "rank", "doc_id", "score"), "search-results")
+        results = results.unionByName(found)
     return results
 
 

@@ -36,7 +36,7 @@ def expected(docs, items, k=10):
 def test_ranks_as_scoring_every_document_does(spark, monkeypatch, segment_bytes):
     monkeypatch.setattr(lexical_search, "SEGMENT_BYTES", segment_bytes)
     monkeypatch.setattr(lexical_search, "ITEMS_AT_ONCE", 7)
-    monkeypatch.setattr(lexical_search, "STRATA_AT_ONCE", 3)
+    monkeypatch.setattr(lexical_search, "STRATA_PER_BATCH", 3)
     monkeypatch.setattr(lexical_search, "SCORES_AT_ONCE", 50)
     rng = random.Random(4)
     words = ["the", "The", "of", "É", "é", "x1", "K", "rare", "中文", "don't", *(f"w{i}" for i in range(40))]
