@@ -8,18 +8,9 @@ manifest, apart from the tables.  A refresh reads the rows landed after it:
   identities keep their stored versions unchanged;
 * ``dim_locations``: places seen in new rows are merged by key, raising
   their latest landing time; new places are added;
-* ``fact_streams``: the fact joins users on ``userId`` alone, so every play
-  of a user id with a changed identity is rebuilt, as is every new play.
-  A stored play with an event time always matched a version of its own
-  user, so the stored rows of touched users are exactly those carrying one
-  of their old user keys; they are dropped with an anti-join on that small
-  key set, never by comparing the whole fact.  Plays without an event time
-  match no version and keep their stored rows;
-* ``wide_streams`` is rebuilt from the new fact and dimensions.
-
-The sets of touched identities and user ids are broadcast when a row count
-shows they are small, so selecting the rows of touched users is map-side and
-a hot account's plays are never gathered by a shuffle.
+* ``fact_streams`` and ``wide_streams`` are kept by day.  Only days on which a row
+  changes are built anew: those of the new rows, and those on which a user played
+  while a changed version of that user held.  Files of other days stay.
 
 Song, artist and calendar dimensions depend on the catalog only and are
 carried over.  Every table is written as a new version and the whole set is
@@ -32,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.plans.store import days_in, on_days
 from encore.plans.warehouse import (
     USER_IDENTITY,
     Dimensions,
@@ -41,7 +33,6 @@ from encore.plans.warehouse import (
     dim_users,
     fact_streams,
     locations_from_places,
-    shared_dimensions,
     wide_streams,
 )
 
@@ -96,55 +87,67 @@ def incremental_refresh(spark: SparkSession, store, listens: DataFrame, songs: D
     ``listens`` is the whole landed table; only rows after the stored mark
     count as new.  Songs and artists are rebuilt each time.  If that changes them,
     or if the user history was updated on its own since the fact was built, all
-    plays get their keys anew; else only those of touched users.  ``mark`` overrides
+    plays get their keys anew; else only those of days with a change.  ``mark`` overrides
     the new mark (default: the largest processed_time read).
     """
-    previous = stored_mark(store)
     new_mark = mark if mark is not None else listens.agg(F.max("processed_time")).first()[0]
-    if previous is None:
-        dims = build_dimensions(spark, listens, songs, state_codes)
-        with store.batch():
-            saved = Dimensions(
+    with store.batch():
+        if stored_mark(store) is None:
+            dims = build_dimensions(spark, listens, songs, state_codes)
+            build_plays(store, listens, Dimensions(
                 users=store.save("dim", "dim_users", dims.users, mark=new_mark),
                 songs=store.save("dim", "dim_songs", dims.songs),
                 artists=store.save("dim", "dim_artists", dims.artists),
                 locations=store.save("dim", "dim_locations", dims.locations, mark=new_mark),
-                calendar=store.save("dim", "dim_datetime", dims.calendar))
-            saved = shared_dimensions(saved)
-            fact = store.save("analytics", "fact_streams", fact_streams(listens, saved), mark=new_mark)
-            return store.save("analytics", "wide_streams", wide_streams(fact, saved), mark=new_mark)
-
-    old = shared_dimensions(Dimensions(
-        users=store.read("dim", "dim_users"), songs=store.read("dim", "dim_songs"),
-        artists=store.read("dim", "dim_artists"), locations=store.read("dim", "dim_locations"),
-        calendar=store.read("dim", "dim_datetime")))
-    old_fact = store.read("analytics", "fact_streams")
+                calendar=store.save("dim", "dim_datetime", dims.calendar)), new_mark)
+        else:
+            _refresh_changes(store, listens, songs, state_codes, new_mark)
+    return store.read("analytics", "wide_streams")
+
+
+def _refresh_changes(store, listens: DataFrame, songs: DataFrame, state_codes: DataFrame, new_mark) -> None:
+    previous = stored_mark(store)
+    old_users, old_songs, old_artists, old_locations, calendar = (
+        store.read("dim", name) for name in ("dim_users", "dim_songs", "dim_artists", "dim_locations", "dim_datetime"))
     fresh = new_rows(listens, previous)
-    with store.batch():
-        songs_now, artists_now = store.save("dim", "dim_songs", dim_songs(songs)), store.save(
-            "dim", "dim_artists", dim_artists(songs))
-        users = store.save("dim", "dim_users", update_users(old.users, listens, fresh), mark=new_mark)
-        locations = store.save("dim", "dim_locations",
-                               update_locations(
-            old.locations, new_rows(listens, store.mark("dim", "dim_locations")), state_codes), mark=new_mark)
-        new = Dimensions(users=users, songs=songs_now, artists=artists_now, locations=locations,
-                         calendar=old.calendar)
-        if (store.mark("analytics", "fact_streams") != previous or _differ(old.songs, songs_now)
-                or _differ(old.artists, artists_now)):
-            fact = store.save("analytics", "fact_streams", fact_streams(listens, new), mark=new_mark)
-            return store.save("analytics", "wide_streams", wide_streams(fact, new), mark=new_mark)
-        touched_ids = fresh.where(F.col("userId").isNotNull()).select("userId").distinct()
-        # Every stored play of a touched user that has an event time matched a version of
-        # that user, so it carries one of the user's old keys; plays without an event time
-        # match no version and keep their stored rows.
-        stale_keys = old.users.join(touched_ids, "userId", "left_semi").select("userKey").distinct()
-        kept = old_fact.join(stale_keys, "userKey", "left_anti")
-        is_new = F.col("processed_time") > F.lit(previous)
-        rebuilt = fact_streams(
-            listens.join(touched_ids, "userId", "left_semi").where(F.col("ts").isNotNull() | is_new)
-            .unionByName(fresh.where(F.col("userId").isNull())), new)
-        fact = store.save("analytics", "fact_streams", kept.unionByName(rebuilt), mark=new_mark)
-        return store.save("analytics", "wide_streams", wide_streams(fact, new), mark=new_mark)
+    dims = Dimensions(
+        users=store.save("dim", "dim_users", update_users(old_users, listens, fresh), mark=new_mark),
+        songs=store.save("dim", "dim_songs", dim_songs(songs)),
+        artists=store.save("dim", "dim_artists", dim_artists(songs)),
+        locations=store.save("dim", "dim_locations", update_locations(
+            old_locations, new_rows(listens, store.mark("dim", "dim_locations")), state_codes), mark=new_mark),
+        calendar=calendar)
+    if (store.mark("analytics", "fact_streams") != previous or _differ(old_songs, dims.songs)
+            or _differ(old_artists, dims.artists)):
+        build_plays(store, listens, dims, new_mark)
+    else:
+        days = {*days_in(fresh, "ts"), *days_of_changed_users(listens, old_users, dims.users)}
+        build_plays(store, listens, dims, new_mark, days)
+
+
+def build_plays(store, listens: DataFrame, dims: Dimensions, mark, days=None) -> None:
+    """Save the fact and the wide table: all of them, or only the given days."""
+    if days is None:
+        fact = store.save("analytics", "fact_streams", fact_streams(listens, dims), mark=mark, by_day="ts")
+        store.save("analytics", "wide_streams", wide_streams(fact, dims), mark=mark, by_day="timestamp")
+    else:
+        fact = store.replace_days("analytics", "fact_streams", fact_streams(on_days(listens, "ts", days), dims),
+                                  "ts", days, mark=mark)
+        store.replace_days("analytics", "wide_streams", wide_streams(fact, dims), "timestamp", days, mark=mark)
+
+
+def days_of_changed_users(listens: DataFrame, old: DataFrame, new: DataFrame) -> list[str]:
+    """Days of plays whose user version differs between two histories.
+
+    Versions can share a key, and a play joins every version with its key.  So a change
+    counts for the time of all versions that have the changed one's key.
+    """
+    changed = old.exceptAll(new).unionByName(new.exceptAll(old)).select("userKey").distinct()
+    versions = old.unionByName(new).join(changed, "userKey", "left_semi").select(
+        F.col("userId").alias("_id"), F.col("rowActivationDate").alias("_from"), F.col("rowExpirationDate").alias("_to")).distinct()
+    played = listens.select("userId", F.to_date("ts").alias("_day")).distinct()
+    held = (F.col("userId") == F.col("_id")) & (F.col("_from") <= F.col("_day")) & (F.col("_day") < F.col("_to"))
+    return days_in(played.join(versions, held, "left_semi"), "_day")
 
 
 def replace_song_catalog(store, listens: DataFrame, songs: DataFrame) -> DataFrame:
@@ -161,12 +164,11 @@ def replace_song_catalog(store, listens: DataFrame, songs: DataFrame) -> DataFra
     mark = store.mark("analytics", "fact_streams")
     held = listens if mark is None else listens.where(F.col("processed_time") <= F.lit(mark))
     with store.batch():
-        dims = shared_dimensions(Dimensions(
+        build_plays(store, held, Dimensions(
             users=store.read("dim", "dim_users"), songs=store.save("dim", "dim_songs", new_songs),
             artists=store.save("dim", "dim_artists", new_artists), locations=store.read("dim", "dim_locations"),
-            calendar=store.read("dim", "dim_datetime")))
-        fact = store.save("analytics", "fact_streams", fact_streams(held, dims), mark=mark)
-        return store.save("analytics", "wide_streams", wide_streams(fact, dims), mark=mark)
+            calendar=store.read("dim", "dim_datetime")), mark)
+    return store.read("analytics", "wide_streams")
 
 
 def incremental_dim_users(store, listens: DataFrame, mark=None) -> DataFrame:

@@ -8,12 +8,10 @@
 * ``fact_streams``   each play resolved to its five keys (unmatched keys stay NULL)
 * ``wide_streams``   the fact joined to all five dimensions
 
-Joins use plain equality (NULL matches nothing).  The state lookup is
-broadcast after a row-count check and the calendar because its size is a
-parameter.  The other dimensions grow with the data; they are joined as
+Joins use plain equality (NULL matches nothing).  The dimensions are joined as
 written tables, so the planner broadcasts each one whose file size is under
 the broadcast threshold and gives the rest a shuffle join, in which adaptive
-execution splits hot keys.
+execution splits hot keys.  The fact and the wide table are kept by day.
 """
 
 from __future__ import annotations
@@ -338,7 +336,7 @@ def wide_streams_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.session import new_run_folder
     from encore.plans.store import WarehouseStore
     store = WarehouseStore(spark, new_run_folder(spark, "wide_streams"))
-    return store.save("analytics", "wide_streams", wide_from_dir(spark, data_dir))
+    return store.save("analytics", "wide_streams", wide_from_dir(spark, data_dir), by_day="timestamp")
 
 
 def unmatched_fact_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,8 +364,8 @@ def refresh_warehouse(spark: SparkSession, listens: DataFrame, songs: DataFrame,
             calendar=store.save("dim", "dim_datetime", built.calendar),
             calendar_start=calendar_start, calendar_hours=calendar_hours)
         joinable = shared_dimensions(saved)
-        fact = store.save("analytics", "fact_streams", fact_streams(listens, joinable), mark=mark)
-        wide = store.save("analytics", "wide_streams", wide_streams(fact, joinable), mark=mark)
+        fact = store.save("analytics", "fact_streams", fact_streams(listens, joinable), mark=mark, by_day="ts")
+        wide = store.save("analytics", "wide_streams", wide_streams(fact, joinable), mark=mark, by_day="timestamp")
     tables = [("dim_users", saved.users), ("dim_songs", saved.songs), ("dim_artists", saved.artists),
               ("dim_locations", saved.locations), ("dim_datetime", saved.calendar),
               ("fact_streams", fact), ("wide_streams", wide)]

@@ -14,6 +14,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,6 +67,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A folder of Parquet files, or None where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a DataFrame that arrives in fewer partitions than the cluster has cores.
 

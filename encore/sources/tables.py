@@ -18,12 +18,6 @@ def read_staging(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name, schemas.TABLE_SCHEMAS.get(name))
 
 
-def read_staging_dir(spark: SparkSession, path: str, topic: str) -> DataFrame:
-    """Read a landed staging table folder (partitioned by year, month, day)."""
-    schema = schemas.staging_schema(topic)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(schema.fieldNames())
-
-
 def seed_lookups(spark: SparkSession, state_codes: DataFrame, songs: DataFrame,
                  target: str) -> DataFrame:
     """Replace the state lookup and the song catalog in staging, unchanged.
@@ -54,25 +48,6 @@ def seed_lookups_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         new_run_folder(spark, "seed_lookups"))
 
 
-def create_staging_tables(spark: SparkSession, staging_root: str, database: str = "staging") -> list[str]:
-    """Create the staging database and the three typed event tables if they do not exist.
-
-    Each table is a Parquet table at ``<staging_root>/<topic>``, partitioned by
-    year, month and day, with the declared column types; running it again
-    changes nothing.  Returns the qualified table names.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    names = []
-    for topic in schemas.TOPICS:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                         for f in schemas.staging_schema(topic).fields)
-        parts = ", ".join(schemas.PARTITION_COLUMNS)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{topic}` ({cols}) USING parquet "
-                  f"PARTITIONED BY ({parts}) LOCATION '{staging_root.rstrip('/')}/{topic}'")
-        names.append(f"{database}.{topic}")
-    return names
-
-
 def read_seed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a lookup CSV that has a header line, with declared column types.
 

@@ -70,12 +70,12 @@ def field_columns(topic: str, m: Column) -> list[Column]:
     return cols
 
 
-def parse_messages(messages: DataFrame, topic: str) -> DataFrame:
-    """Parse one topic's messages into (part_no, msg_offset, declared fields)."""
+def parse_messages(messages: DataFrame, topic: str, keep=()) -> DataFrame:
+    """Parse one topic's messages into (part_no, msg_offset, declared fields, columns to ``keep``)."""
     parsed = (messages.where(F.col("topic") == topic)
-              .select("part_no", "msg_offset", message_map(F.col("value")).alias("m"))
+              .select("part_no", "msg_offset", *keep, message_map(F.col("value")).alias("m"))
               .where(F.col("m").isNotNull()))
-    return parsed.select("part_no", "msg_offset", *field_columns(topic, F.col("m")))
+    return parsed.select("part_no", "msg_offset", *field_columns(topic, F.col("m")), *keep)
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
@@ -126,11 +126,10 @@ def enrich_events(parsed: DataFrame, topic: str, processed_time: Column | None =
                              "song": repair_text_column("song")})
     event_time = epoch_millis_to_timestamp("ts", literal_event_time)
     fields = [F.col(name) for name, _ in schemas.WIRE_FIELDS[topic]]
-    return df.select(*fields, event_time.alias("ts_timestamp")).select(
+    return df.select(*fields, event_time.alias("ts_timestamp"), processed_time.alias("processed_time")).select(
         *fields, "ts_timestamp",
         F.year("ts_timestamp").alias("year_"), F.month("ts_timestamp").alias("month_"),
-        F.dayofmonth("ts_timestamp").alias("day_"), F.hour("ts_timestamp").alias("hour_"),
-        processed_time.alias("processed_time"))
+        F.dayofmonth("ts_timestamp").alias("day_"), F.hour("ts_timestamp").alias("hour_"), "processed_time")
 
 
 def conform_staging(enriched: DataFrame, topic: str) -> DataFrame:

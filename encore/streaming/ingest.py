@@ -26,11 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.session import spread
-from encore.sources.tables import read_staging_dir
+from encore.sources.staging import BATCH_PARTITION, read_landed
 from encore.sources.topics import enrich, parse_messages, topic_stream
 
-BATCH_PARTITION = "ingest_batch"
-
 
 def query_scope(spark: SparkSession, checkpoint: str) -> str:
     """Identity of the running query, which its checkpoint keeps across restarts.
@@ -43,9 +41,14 @@ def query_scope(spark: SparkSession, checkpoint: str) -> str:
 
 
 def transform_topic(batch: DataFrame, topic: str, processed_time=None) -> DataFrame:
-    """Parse, repair and enrich one topic's messages of a micro-batch into the staging shape."""
-    parsed = parse_messages(batch, topic).drop("part_no", "msg_offset")
-    return enrich(parsed, topic, processed_time)
+    """Parse, repair and enrich one topic's messages of a micro-batch into the staging shape.
+
+    The landing time is ``processed_time``, else the batch's column of that name.
+    """
+    if processed_time is None and "processed_time" in batch.columns:
+        processed_time = F.col("processed_time")
+    parsed = parse_messages(batch, topic, keep=[c for c in ("processed_time",) if c in batch.columns])
+    return enrich(parsed.drop("part_no", "msg_offset"), topic, processed_time)
 
 
 class TopicLanding:
@@ -89,7 +92,9 @@ def start_ingest(spark: SparkSession, source: dict, staging_root: str, checkpoin
     folder).  ``trigger`` defaults to a 10-second processing-time trigger;
     ``{"availableNow": True}`` drains what is available and stops.
     """
-    stream = topic_stream(spark, source).where(F.col("topic").isin(list(topics)))
+    # The stream's clock stands still within a batch, also when the batch is repeated after a stop.
+    stream = (topic_stream(spark, source).where(F.col("topic").isin(list(topics)))
+              .withColumn("processed_time", F.date_trunc("millisecond", F.current_timestamp())))
     handler = TopicLanding(staging_root, checkpoint, topics, on_written)
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint)
@@ -99,11 +104,6 @@ def start_ingest(spark: SparkSession, source: dict, staging_root: str, checkpoin
     return writer.start()
 
 
-def read_landed(spark: SparkSession, staging_root: str, topic: str) -> DataFrame:
-    """The landed staging table of a topic, in the staging shape."""
-    return read_staging_dir(spark, f"{staging_root.rstrip('/')}/{topic}", topic)
-
-
 def landing_summary(spark: SparkSession, messages: DataFrame, staging_root: str,
                     topics=schemas.TOPICS) -> DataFrame:
     """Per topic present in the input: messages, rows landed, and messages skipped."""

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -56,6 +58,34 @@ def test_stream_dedup_keeps_late_and_timeless_plays(spark, tmp_path):
     assert sorted(r.userId for r in spark.read.parquet(target).collect()) == [1, 2, 3, 4]
 
 
+def test_stream_dedup_keeps_a_play_from_a_restored_file(spark, tmp_path):
+    """A new play whose landing time is far behind the newest stays; a replay goes."""
+    source, target = str(tmp_path / "landed"), str(tmp_path / "out")
+    newest = dt.datetime(2025, 3, 5)
+    for user, landed in [(1, newest), (2, newest - dt.timedelta(hours=8)), (1, newest), (3, newest - dt.timedelta(days=9))]:
+        row = {f.name: None for f in schemas.LISTEN_EVENTS.fields} | {"userId": user, "ts": newest, "processed_time": landed}
+        spark.createDataFrame([row], schemas.LISTEN_EVENTS).write.mode("append").parquet(source)
+        start_stream_dedup(spark, source, target, str(tmp_path / "ck"), trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r.userId for r in spark.read.parquet(target).collect()) == [1, 2, 3]
+
+
+def test_repeated_batch_keeps_its_landing_time(spark, tmp_path):
+    source, staging, checkpoint = (str(tmp_path / n) for n in ("in", "staging", "ck"))
+    messages(spark, GOOD).write.parquet(source)
+    seen = []
+
+    def stop_once(topic, batch_id):
+        seen.append(read_landed(spark, staging, "listen_events").select("processed_time").distinct().collect())
+        if len(seen) == 1:
+            raise RuntimeError("stopped for the test")
+
+    query = start_ingest(spark, {"path": source}, staging, checkpoint, trigger={"availableNow": True}, on_written=stop_once)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    start_ingest(spark, {"path": source}, staging, checkpoint, trigger={"availableNow": True}, on_written=stop_once).awaitTermination()
+    assert len(seen) == 4 and len(seen[0]) == 1 and all(times == seen[0] for times in seen)
+
+
 def test_double_text_keeps_every_digit(spark):
     texts = {1.2345678901234567e-4: "0.00012345678901234567", -2.5e-7: "-0.00000025", 1e21: "1000000000000000000000.0",
              1.25e7: "12500000.0", 123456789.125: "123456789.125", -86.0012: "-86.0012", 30.0: "30.0", 0.0: "0.0", 1e-3: "0.001"}

@@ -16,8 +16,7 @@ def test_refresh_twice_gives_identical_tables(spark, sf0001):
     listens, songs, states = read_model_inputs(spark, sf0001)
     store = WarehouseStore(spark, f"{shared_root(spark)}/test-store-{uuid.uuid4().hex[:6]}")
     first = {r.table_name: r.rows for r in refresh_warehouse(spark, listens, songs, states, store).collect()}
-    versions = {t: store.location("dim" if t.startswith("dim") else "analytics", t) for t in first}
-    snapshot = {t: spark.read.parquet(p) for t, p in versions.items()}
+    snapshot = {t: store.read("dim" if t.startswith("dim") else "analytics", t) for t in first}
     second = {r.table_name: r.rows for r in refresh_warehouse(spark, listens, songs, states, store).collect()}
     assert first == second
     assert set(first) == {"dim_users", "dim_songs", "dim_artists", "dim_locations", "dim_datetime",
@@ -46,13 +45,33 @@ def test_seed_csv_with_byte_order_mark(spark, tmp_path):
     assert rows == [("CA", "California"), ("NY", "New York")]
 
 
-def test_staging_tables_are_created_once(spark, tmp_path):
-    from encore import schemas
-    from encore.sources.tables import create_staging_tables
-    root = str(tmp_path / "staging")
-    names = create_staging_tables(spark, root, database="staging_ddl_test")
-    assert create_staging_tables(spark, root, database="staging_ddl_test") == names
-    cols = spark.table("staging_ddl_test.listen_events").columns
-    assert cols[:2] == ["artist", "song"] and set(cols) == set(schemas.LISTEN_EVENTS.fieldNames())
-    parts = [c.name for c in spark.catalog.listColumns("staging_ddl_test.listen_events") if c.isPartition]
-    assert parts == ["year", "month", "day"]
+def plays(spark, rows):
+    """Rows made up for the test: (day of March 2025 or None, name)."""
+    times = [(f"2025-03-{d:02d} 10:00:00" if d else None, n) for d, n in rows]
+    return spark.createDataFrame(times, "ts string, name string").withColumn("ts", F.col("ts").cast("timestamp"))
+
+
+def names(df):
+    return sorted(r.name for r in df.collect())
+
+
+def test_a_change_rewrites_only_its_days(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path))
+    store.save("test_days", "plays", plays(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]), by_day="ts", mark=None)
+    before = store.day_folders("test_days", "plays")
+    assert list(before) == ["2025-03-01", "2025-03-02", "2025-03-03", "none"]
+    changed = store.replace_days("test_days", "plays", plays(spark, [(2, "C"), (4, "f")]), "ts", ["2025-03-02", "2025-03-03", "2025-03-04"])
+    assert names(changed) == ["C", "f"]
+    for reader in (store, WarehouseStore(spark, str(tmp_path), register=False)):
+        after = reader.day_folders("test_days", "plays")
+        assert list(sorted(after)) == ["2025-03-01", "2025-03-02", "2025-03-04", "none"]
+        assert {d for d in after if after[d] == before.get(d)} == {"2025-03-01", "none"}
+        assert names(reader.read("test_days", "plays")) == ["C", "a", "b", "e", "f"]
+        assert names(reader.read("test_days", "plays", "2025-03-02", "2025-03-04")) == ["C", "f"]
+        assert reader.read("test_days", "plays", "2025-03-03", "2025-03-03").count() == 0
+    assert names(spark.table("test_days.plays")) == ["C", "a", "b", "e", "f"]
+    assert names(spark.table("test_days.plays").where("event_day >= '2025-03-02' and event_day < 'n'")) == ["C", "f"]
+    assert names(spark.read.parquet(before["2025-03-02"])) == ["c"]
+    assert store.clear_old_versions([("test_days", "plays")]) == 2
+    assert spark.read.parquet(before["2025-03-02"]).count() == spark.read.parquet(before["2025-03-03"]).count() == 0
+    assert names(store.read("test_days", "plays")) == ["C", "a", "b", "e", "f"]
