@@ -126,9 +126,14 @@ class WarehouseStore:
             raise KeyError(f"{schema}.{name} has no saved version under {self.root}")
         if row["columns"] is None:
             return self.spark.read.parquet(row["location"])
-        folders = [f for day, f in sorted(self.day_folders(schema, name).items()) if first_day <= day <= last_day]
-        columns = T.StructType.fromJson(json.loads(row["columns"]))
-        return self.spark.read.schema(columns).parquet(*folders) if folders else self.spark.createDataFrame([], columns)
+        return self.read_days(schema, name, [d for d in self.day_folders(schema, name) if first_day <= d <= last_day])
+
+    def read_days(self, schema: str, name: str, days: Iterable[str]) -> DataFrame:
+        """The given days of a table kept by day."""
+        folders = self.day_folders(schema, name)
+        columns = T.StructType.fromJson(json.loads(self._latest(schema, name)["columns"]))
+        paths = [folders[d] for d in sorted(days) if d in folders]
+        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
 
     def day_folders(self, schema: str, name: str) -> dict[str, str]:
         """Current folder of each day of a table kept by day."""

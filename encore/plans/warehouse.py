@@ -288,13 +288,17 @@ def read_model_inputs(spark: SparkSession, data_dir: str):
             read_staging(spark, data_dir, "state_codes"))
 
 
-def star_from_dir(spark: SparkSession, data_dir: str):
-    """Dimensions and fact built from a data folder with default parameters."""
+def star_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
+    """Dimensions built from a data folder with default parameters, each written once."""
     from encore.session import new_run_folder
-    listens, songs, states = read_model_inputs(spark, data_dir)
-    dims = shared_dimensions(build_dimensions(spark, listens, songs, states),
+    return shared_dimensions(build_dimensions(spark, *read_model_inputs(spark, data_dir)),
                              folder=new_run_folder(spark, "dimensions"))
-    return dims, fact_streams(listens, dims)
+
+
+def star_from_dir(spark: SparkSession, data_dir: str):
+    """Dimensions and fact built from a data folder with default parameters."""
+    dims = star_dimensions(spark, data_dir)
+    return dims, fact_streams(read_model_inputs(spark, data_dir)[0], dims)
 
 
 def wide_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
