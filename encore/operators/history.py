@@ -1,4 +1,4 @@
-"""Type-2 history (runs of a tracked value per identity) and point-in-time joins.
+"""Type-2 history: runs of a tracked value per identity.
 
 The run computation is a gaps-and-islands scan: within an identity, ordered
 by event time, a row opens a run when its tracked value differs from the
@@ -87,15 +87,3 @@ def value_runs(df: DataFrame, identity: list[str], tracked: str, ts: str,
     numbered = numbered.withColumn("run", (F.col("_base") + F.col("_starts_upto")).cast("long"))
     return (numbered.groupBy("_ident", *extra_keys, F.col("_v").alias(tracked), "run")
             .agg(F.min("_ts").alias("first_ts")))
-
-
-def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: Column,
-                       valid_from: str, valid_to: str, how: str = "left") -> DataFrame:
-    """Join each fact to the versions of its key valid at ``at``: from <= at < to.
-
-    Plain equality on ``key`` (NULL matches nothing) plus a half-open range as
-    a residual condition, so it plans as a hash or sort-merge join on the key;
-    adaptive execution splits a hot key's partition.
-    """
-    cond = ((facts[key] == versions[key]) & (versions[valid_from] <= at) & (at < versions[valid_to]))
-    return facts.join(versions, cond, how)

@@ -2,8 +2,8 @@
 
 Each query's SQL lives in its own ``.sql`` file beside this module and reads
 the tables by name; :func:`reference_sql` prefixes the models it depends on
-as common table expressions.  Statements that read ``dim_users`` expect that
-table beside the raw ones.  Tests compare the DataFrame plans with these statements.
+as common table expressions.  Statements that read the user, song, artist or
+location dimension expect these tables beside the raw ones.  Tests compare the DataFrame plans with these statements.
 """
 
 from __future__ import annotations
@@ -11,12 +11,11 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_MODELS = ["dim_songs", "dim_artists", "dim_locations", "dim_datetime",
-           "fact_streams", "wide_streams"]
+_MODELS = ["dim_datetime", "fact_streams", "wide_streams"]
 _NEEDS = {
-    "fact_streams": _MODELS[:4],
-    "wide_streams": _MODELS[:5],
-    "unmatched_fact_keys": _MODELS[:5],
+    "fact_streams": _MODELS[:1],
+    "wide_streams": _MODELS[:2],
+    "unmatched_fact_keys": _MODELS[:2],
 }
 for _panel in ("metric_series_latest", "consumer_lag_by_topic", "consumer_lag_by_partition",
                "running_jobs", "ingest_rate_total", "ingest_rate_by_source",
@@ -38,7 +37,6 @@ def sql_file(name: str) -> str:
     raise KeyError(f"no reference SQL named {name}")
 
 
-
 def reference_sql(name: str) -> str:
     """The full statement for ``name`` over the raw tables."""
     needs = _NEEDS.get(name, [])

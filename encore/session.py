@@ -37,17 +37,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared root if unset."""
-    jsc = spark.sparkContext._jsc
-    ck = jsc.sc().getCheckpointDir()
-    if ck.isDefined():
-        return ck.get()
-    path = f"{shared_root(spark)}/encore-checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a writing job, under the shared root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -26,8 +26,13 @@ NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def typed(text: Column, dtype: str | DataType) -> Column:
-    """Text as ``dtype``, NULL where it does not convert; ``12.0`` and ``1.7e12`` are whole numbers."""
+    """Text as ``dtype``, NULL where it does not convert.
+
+    ``12.0`` and ``1.7e12`` are whole numbers; only ``true`` and ``false`` in any case are booleans.
+    """
     dtype = dtype if isinstance(dtype, str) else dtype.simpleString()
+    if dtype == "boolean":
+        return F.when(F.lower(F.trim(text)).isin("true", "false"), text.try_cast(dtype))
     if dtype not in ("int", "bigint", "double"):
         return text.try_cast(dtype)
     number = F.when(text.rlike(NUMBER), F.trim(text))
