@@ -5,7 +5,7 @@ seeds.  The words before a seed form a pattern.  Other strings that could be suc
 identifier, but miss the format, are linked to the patterns before them.  Patterns and
 strings then rate each other for a few rounds: a pattern is as good as the strings it
 introduces, and a string is as good as its best patterns.  Strings behind sure patterns
-are found too.
+are found too, and count as seeds for the patterns of the next round.
 """
 
 from __future__ import annotations
@@ -31,8 +31,7 @@ ADDRESS = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CANDIDATE = re.compile(r"(?<![^\s(\"'<])(?=[A-Za-z_+.-]*+[0-9@])[A-Za-z0-9@_+./-]++")
-CONTEXT = re.compile(r"(\S+)\s+(\S+)\s*\Z|(\S+)\s*\Z")
-CONTEXT_CHARS = 80
+WORD = re.compile(r"\S+")
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("context", pa.string()),
                   ("value", pa.string()), ("seed", pa.bool_())])
 
@@ -43,6 +42,12 @@ def passes_luhn(digits: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def is_octet(digits: str) -> bool:
+    """Whether a number of any length, leading zeros included, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) < 256
+
+
 def emails(text: str) -> list[tuple[int, int]]:
     """Spans of e-mail addresses.  Each ``@`` is extended to the left, so long words cost no retries."""
     out, end = [], 0
@@ -62,7 +67,7 @@ def seeds(text: str) -> list[tuple[str, int, int]]:
         return re.sub("[^0-9]", "", m[0])
 
     return ([("email", *s) for s in emails(text)]
-            + [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+            + [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(is_octet(p) for p in m[0].split("."))]
             + [("card", *m.span()) for m in CARD.finditer(text) if len(m[0]) > 15 and 16 <= len(digits(m)) <= 19 and passes_luhn(digits(m))]
             + [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits(m)) <= 15])
 
@@ -79,10 +84,25 @@ def candidate_kind(value: str) -> str | None:
     return "card" if 12 <= digits <= 19 else "phone" if 6 <= digits < 12 else None
 
 
-def context_of(text: str, start: int) -> str:
-    """The one or two words before a place, lower-cased, with digits as 0."""
-    m = CONTEXT.search(text[max(0, start - CONTEXT_CHARS):start])
-    return re.sub("[0-9]+", "0", " ".join(w for w in m.groups() if w).lower()) if m else ""
+def contexts(text: str, starts: list[int], stops: list[int]) -> list[str]:
+    """For each span, in ascending order, the two words before it, lower-cased, with digits as 0.
+
+    Text that touches the span is a word too.  It begins after the span before it, and only
+    the first span of a word sees earlier words, so no word is read more than three times.
+    """
+    out, before, words, done = [], ["", ""], WORD.finditer(text), 0
+    word = next(words, None)
+    for start, stop in zip(starts, stops):
+        while word and word.end() <= start:
+            before = [before[1], text[max(word.start(), done):word.end()]]
+            word = next(words, None)
+        touching = text[max(word.start(), done):start] if word else ""
+        seen = [before[1], touching] if touching else before
+        out.append(re.sub("[0-9]+", "0", " ".join(filter(None, seen)).lower()))
+        if word and word.start() < stop:
+            before = ["", ""]
+        done = max(done, stop)
+    return out
 
 
 def extract(text: str | None) -> list[dict]:
@@ -98,26 +118,28 @@ def extract(text: str | None) -> list[dict]:
             at += 1
         if (at == len(taken) or taken[at][0] >= stop) and (kind := candidate_kind(text[start:stop])):
             found.append((kind, start, stop, False))
-    return [{"kind": k, "start": a, "stop": b, "context": context_of(text, a), "value": text[a:b], "seed": seed}
+    places = sorted({(a, b) for _, a, b, _ in found})
+    context = dict(zip(places, contexts(text, *zip(*places)))) if places else {}
+    return [{"kind": k, "start": a, "stop": b, "context": context[a, b], "value": text[a:b], "seed": seed}
             for k, a, b, seed in found]
 
 
 def sure_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Contexts (``kind``, ``context``) that nearly always introduce an identifier.
 
-    ``mentions`` links contexts to strings.  A context needs at least three different
-    seeds.  Its score is the mean score of its different strings; a string scores 1 as a
-    seed, else as its best context does.
+    ``mentions`` links contexts to strings.  A context needs at least three different sure
+    strings.  Its score is the mean score of all its different strings.  A string scores 1 as
+    a seed or once it is sure, else as its best context does.
     """
-    links = mentions.where("context != ''").groupBy("kind", "context", "value").agg(F.max("seed").alias("seed"))
-    enough = links.where("seed").groupBy("kind", "context").count().where(F.col("count") >= LEAST_SEEDS).drop("count")
-    links = saved(links.join(enough, ["kind", "context"]), "identifier-contexts")
-    values = links.select("kind", "value", F.col("seed").cast("double").alias("score")).groupBy("kind", "value").agg(
-        F.max("score").alias("score"))
+    links = saved(mentions.where("context != ''").groupBy("kind", "context", "value").agg(F.max("seed").alias("seed")),
+                  "identifier-contexts")
+    values = links.groupBy("kind", "value").agg(F.max("seed").cast("int").cast("double").alias("score"))
     for _ in range(rounds):
-        patterns = links.join(values, ["kind", "value"]).groupBy("kind", "context").agg(F.avg("score").alias("score"))
-        values = saved(links.join(patterns, ["kind", "context"]).groupBy("kind", "value").agg(
-            F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("score"))).alias("score")), "identifier-scores")
+        patterns = saved(links.join(values, ["kind", "value"]).groupBy("kind", "context")
+                         .agg(F.avg("score").alias("score"), F.count_if(F.col("score") == 1).alias("sure"))
+                         .where(F.col("sure") >= LEAST_SEEDS).drop("sure"), "identifier-patterns")
+        score = F.when(F.col("seed") | (F.col("score") >= SURE), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))
+        values = links.join(patterns, ["kind", "context"], "left").groupBy("kind", "value").agg(F.max(score).alias("score"))
     return patterns.where(F.col("score") >= SURE).select("kind", "context")
 
 

@@ -44,16 +44,14 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: bytes) -> list[tuple[int, int]]:
-    """(hash, first position) of up to 64 anchors, by hash.  A text under 16 bytes is one anchor."""
-    if len(text) < 2 * INNER:
-        return [(int.from_bytes(hashlib.sha256(text).digest()[:4]), 0)]
+    """(hash, first position) of up to 64 anchors, by hash.  A text without a syncmer is one anchor."""
     data, best = np.frombuffer(text, np.uint8), {}
     for start in range(0, len(data) - 2 * INNER + 1, BLOCK):
         hashes, at = _anchors(data[start:start + BLOCK + 2 * INNER - 1])
         found, first = np.unique(hashes, return_index=True)
         for h, p in zip(found[:ANCHORS].tolist(), at[first[:ANCHORS]].tolist()):
             best.setdefault(h, start + p)
-    return sorted(best.items())[:ANCHORS]
+    return sorted(best.items())[:ANCHORS] or [(int.from_bytes(hashlib.sha256(text).digest()[:4]), 0)]
 
 
 def fingerprint_text(anchors: list[tuple[int, int]]) -> str:

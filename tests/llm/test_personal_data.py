@@ -33,6 +33,24 @@ def test_long_texts_take_linear_time():
         extract(unit * 100_000)
 
 
+def test_numbers_of_any_length_and_far_contexts():
+    assert seeds("0" * 5000 + "1.1.1.1") == [("ip", 0, 5007)]
+    assert seeds("1" * 5000 + ".1.1.1") == []
+    far = extract("The " + "long" * 50 + " " * 90 + "a@b.c x(a@b.d) y")
+    assert [f["context"] for f in far] == ["the " + "long" * 50, "x("]
+    assert [f["context"] for f in extract("a@b.c,a@b.d 7 e e@f.g")] == ["", ",", "0 e"]
+
+
+def test_found_strings_reveal_new_patterns(spark):
+    """Local numbers are found behind a pattern of full numbers, then reveal a pattern that has no full number."""
+    rows = [f"Please call me at +49 30 {5550100 + i} now." for i in range(40)]
+    rows += [f"Please call me at 555-01{i} today" for i in range(10, 17)]
+    rows += [f"They ring us on 555-01{i} often" for i in range(10, 17)] + ["They ring us on 555-0199 often", "It is about 555-0198 units"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert found[len(rows) - 2] == [("phone", 16, 24)] and found[len(rows) - 1] == []
+
+
 def test_sure_contexts_reveal_other_formats(spark):
     rows = [(i, f"Please call me at +49 30 {5550100 + i} now. Room 12.") for i in range(12)]
     rows += [(50, "Please call me at 555-0199 today"), (51, "It cost about 555-0142 units"), (52, None), (53, ""),

@@ -20,6 +20,14 @@ def test_likeness_follows_shared_text():
     assert likeness(fingerprint(b""), fingerprint(b"")) == 1 and likeness(fingerprint(b""), fingerprint(b"a")) == 0
 
 
+def test_short_texts_have_an_anchor():
+    rng = random.Random(4)
+    texts = sorted({rng.randbytes(n) for n in range(41) for _ in range(50)})
+    prints = [fingerprint(t) for t in texts]
+    assert all(prints) and all(likeness(p, p) == 1 for p in prints)
+    assert len({str(p) for p in prints}) == len(texts)
+
+
 def test_anchors_depend_on_the_text_around_them_only():
     text = made_up(random.Random(3), 40).encode()
     alone = dict(fingerprint(text))
