@@ -54,10 +54,12 @@ def value_runs(df: DataFrame, identity: list[str], tracked: str, ts: str,
     chunk_micros = int(chunk_seconds) * 1_000_000
     chunk = F.coalesce(F.floor(F.unix_micros(ts) / F.lit(chunk_micros)).cast("long"),
                        F.lit(_NO_TIME_CHUNK).cast("long"))
+    events = df.select(ident, F.col(tracked).alias("_v"), F.col(ts).alias("_ts"),
+                       *[F.col(c) for c in extra_keys], chunk.alias("_chunk"))
     # One shuffle on (identity, chunk) serves both the distinct and the chunk window;
-    # replays are a small share of rows, so a map-side distinct would save little.
-    rows = (df.select(ident, F.col(tracked).alias("_v"), F.col(ts).alias("_ts"),
-                      *[F.col(c) for c in extra_keys], chunk.alias("_chunk"))
+    # replays are a small share of rows, so a map-side distinct would save little.  Rows
+    # without a time are all in one chunk, so they are made distinct before they meet there.
+    rows = (events.where(F.col("_ts").isNotNull()).unionByName(events.where(F.col("_ts").isNull()).distinct())
             .repartition("_ident", "_chunk")
             .distinct())
 

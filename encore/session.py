@@ -26,7 +26,10 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output: the checkpoint dir, else the warehouse dir."""
+    """The shared folder for job output: the checkpoint dir, else the warehouse dir.
+
+    On a cluster a warehouse dir on the local disk won't do, since each machine has its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jsc = spark.sparkContext._jsc
@@ -34,6 +37,8 @@ def shared_root(spark: SparkSession) -> str:
         root = ck.get() if ck.isDefined() else None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return root.rstrip("/")
 
 
