@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 CACHED_WORDS = 500_000
 END_ID = 2
-PLAIN_WORD = re.compile("[a-z]+")
-WORD_AND_MARKS = re.compile(rb"([^<]*[0-9A-Za-z])([!-&(-/:-@\[-`{-~]+)")
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN_WORD = re.compile(f"[{LETTERS}]+")
+MARKS = frozenset(string.punctuation.replace("'", "").encode())
+WORD_AND_MARKS = re.compile(rb"([^<]*(?:[0-9A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf]))([!-&(-/:-@\[-`{-~]+)")
 
 
 class WordEncoder:
@@ -42,8 +45,8 @@ class WordEncoder:
 
     ASCII white space always separates tokens of a vocabulary that drops white
     space, so the ids of a text are those of its words in order.  The same holds
-    for punctuation that ends a word after an ASCII letter or digit, and letter
-    case makes no difference.  Texts that may name a special token, which begin
+    for punctuation that ends a word after a digit or one of ``LETTERS``, and the case
+    of ASCII letters makes no difference.  Texts that may name a special token, which begin
     with ``<|``, keep their case and their words whole.
     """
 
@@ -52,35 +55,61 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.kind = id_type(self.tokenizer.get_vocab_size())
+        # Words met lately, and those met before them: words that keep coming back are never forgotten.
         self.known: dict[bytes, bytes] = {}
-        # Most vocabularies leave lower-case ASCII words as they are; those can go straight to the model.
+        self.older: dict[bytes, bytes] = {}
+        # Most vocabularies leave lower-case words whole; those can go straight to the model, letters spelled its way.
+        split = self.tokenizer.pre_tokenizer
+        self.spelling = {ord(c): split.pre_tokenize_str(c)[0][0] if split else c for c in LETTERS}
         self.plain_words_are_whole = all(
-            [t.id for t in self.tokenizer.model.tokenize(w)] == self.tokenizer.encode(w, add_special_tokens=False).ids
-            for w in ("a", "the", "reading", "strengthlessly", string.ascii_lowercase))
+            self.plain_ids(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
+            for w in (*LETTERS, LETTERS, LETTERS[::-1], "the", "reading", "strengthlessly"))
+
+    def plain_ids(self, word: str) -> list[int]:
+        """Ids of a word of ``LETTERS``."""
+        return [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
+
+    def recall(self, words: set[bytes]) -> set[bytes]:
+        """Take older words over to those met lately; returns the words that were never met."""
+        found = {w: self.older[w] for w in words if w in self.older}
+        self.known.update(found)
+        return words.difference(found)
 
     def learn(self, words: set[bytes]) -> None:
         """Encode words that are not known yet, those that differ only in final punctuation once."""
-        parts = {w: m.groups() if (m := WORD_AND_MARKS.fullmatch(w)) else (w,) for w in words}
-        missing = [p.decode() for p in {p for found in parts.values() for p in found} if p not in self.known]
+        parts = {w: m.groups() if w and w[-1] in MARKS and (m := WORD_AND_MARKS.fullmatch(w)) else (w,)
+                 for w in self.recall(words)}
+        missing = [p.decode() for p in self.recall({p for found in parts.values() for p in found if p not in self.known})]
         plain = [p for p in missing if self.plain_words_are_whole and PLAIN_WORD.fullmatch(p)]
         other = list(set(missing).difference(plain))
-        encoded = self.tokenizer.encode_batch(other, add_special_tokens=False)
-        pack, tokenize = packer(self.kind), self.tokenizer.model.tokenize
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        pack = packer(self.kind)
         self.known.update((p.encode(), pack(e.ids)) for p, e in zip(other, encoded))
-        self.known.update((p.encode(), pack([t.id for t in tokenize(p)])) for p in plain)
-        self.known.update((w, b"".join(map(self.known.__getitem__, found))) for w, found in parts.items())
+        self.known.update((p.encode(), pack(self.plain_ids(p))) for p in plain)
+        self.known.update((w, b"".join(map(self.known.__getitem__, found))) for w, found in parts.items() if len(found) > 1)
 
-    def encode(self, text: bytes | None, end_id: int) -> bytes:
-        text = text or b""
-        words = (text if b"<|" in text else text.lower()).split()
+    def word_ids(self, words: list[bytes]) -> list[bytes]:
         ids = list(map(self.known.get, words))
-        if None in ids:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                ids = [None] * len(words)
-            self.learn({w for w, found in zip(words, ids) if found is None})
-            ids = map(self.known.__getitem__, words)
-        return b"".join([*ids, np.array([end_id], self.kind).tobytes()])
+        if None not in ids:
+            return ids
+        missing = {w for w, found in zip(words, ids) if found is None}
+        if len(self.known) > CACHED_WORDS:
+            self.older, self.known, missing = self.known, {}, set(words)
+        self.learn(missing)
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
+        """Ids of each text and ``end_id``; every distinct word of ``texts`` is looked up once."""
+        texts = texts.fill_null(b"").cast(pa.string(), safe=False)
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+        coded = words.flatten().dictionary_encode()
+        known = pa.array(self.word_ids(coded.dictionary.cast(pa.binary()).to_pylist()), pa.large_binary())
+        ids = known.take(coded.indices)
+        _, borders, data = ids.buffers()
+        starts = np.frombuffer(borders, np.int64)[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist() if len(ids) else []
+        end = np.array([end_id], self.kind).tobytes()
+        view = memoryview(data or b"")
+        return [b"".join((view[a:b], end)) for a, b in zip(starts, starts[1:])] if starts else [end] * len(texts)
 
 
 def packer(kind: str):
@@ -104,7 +133,7 @@ def token_column(vocabulary: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         if vocabulary not in _encoders:
             _encoders[vocabulary] = WordEncoder(vocabulary)
-        return pa.array([_encoders[vocabulary].encode(t.as_py(), end_id) for t in texts], pa.binary())
+        return pa.array(_encoders[vocabulary].encode(texts, end_id), pa.binary())
 
     return tokens
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from encore.llm import token_files
@@ -40,17 +41,19 @@ def test_files_give_back_every_document(spark, vocabulary, tmp_path):
     assert files.count() > 1
 
 
-def test_words_encode_like_whole_texts(vocabulary):
+def test_words_encode_like_whole_texts(vocabulary, monkeypatch):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 500)  # so that words are forgotten and recalled
     tokenizer, encoder = Tokenizer.from_file(vocabulary), token_files.WordEncoder(vocabulary)
     rng = random.Random(2)
     parts = ["a", "The", "ing", "é", "E\u0301", "7", "'s", "'S", "'", ".", "...", "»", "…", "$$$", "!", "<|endoftext|>", "<|ENDOFTEXT|>",
-             "<", "|>", " ", "  ", "\n", "\xa0", "\u2028", "\x85", "\x1c", "İ", "K", "Σ", "ß", "中", "\u0301", "_", "-"]
-    for _ in range(4000):
-        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 12)))
-        want = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u2").tobytes()
-        assert encoder.encode(text.encode(), 2) == want, text
+             "<", "|>", " ", "  ", "\n", "\xa0", "\u2028", "\x85", "\x1c", "İ", "K", "Σ", "ß", "ÿ!", "Ü", "中", "\u0301", "_", "-"]
+    for _ in range(400):
+        texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(rng.randint(0, 20))]
+        want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids + [2], "<u2").tobytes() for t in texts]
+        encoded = pa.array([b"cut off", *(t.encode() for t in texts)], pa.binary()).slice(1)
+        assert encoder.encode(encoded, 2) == want, texts
 
 
 def test_sequences_have_equal_length_and_random_access(spark, vocabulary, tmp_path):
