@@ -32,7 +32,8 @@ from encore.session import new_run_folder, read_table
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 2000
 END_ID = 2
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 PLAIN_WORD = re.compile(f"[{LETTERS}]+")
@@ -133,7 +134,8 @@ def token_column(vocabulary: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         if vocabulary not in _encoders:
             _encoders[vocabulary] = WordEncoder(vocabulary)
-        return pa.array(_encoders[vocabulary].encode(texts, end_id), pa.binary())
+        parts = (texts.slice(i, TEXTS_AT_ONCE) for i in range(0, len(texts), TEXTS_AT_ONCE))
+        return pa.array([ids for part in parts for ids in _encoders[vocabulary].encode(part, end_id)], pa.binary())
 
     return tokens
 
