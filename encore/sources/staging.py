@@ -7,6 +7,10 @@ switch: readers take a merged folder for the days that the newest merge naming t
 and skip the batches it replaced.  A merge stopped before its line is written has no
 effect, and readers that began earlier still find every file.  Replaced folders are never
 read again; the storage's own retention rules may remove them.
+
+Messages may bring fields that no table declares.  A landing query that takes them stores
+each as a text column of its own and names it in the topic's column list.  Files landed
+before stay as they are, and their rows hold NULL there.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from encore.session import read_if_present
 
 BATCH_PARTITION = "ingest_batch"
 MERGED = "merged-"
+#: Stored names of columns that messages brought, so that they never meet a partition column.
+BROUGHT = "field_"
 LOG = "sequence long, batch string, days array<string>, replaced map<string,string>"
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -65,16 +71,36 @@ def merges(spark: SparkSession, staging_root: str, topic: str) -> Merges:
     return found
 
 
+def added_columns(spark: SparkSession, staging_root: str, topic: str) -> list[str]:
+    """Names of the columns that messages brought to the topic's table, in order."""
+    named = read_if_present(spark, f"{staging_root.rstrip('/')}/_columns/{topic}", "name string")
+    return [] if named is None else sorted(r["name"] for r in named.distinct().collect())
+
+
+def add_columns(spark: SparkSession, staging_root: str, topic: str, names: set[str]) -> list[str]:
+    """Add the columns that the topic's table lacks; returns all that messages brought."""
+    known = added_columns(spark, staging_root, topic)
+    new = sorted(names - set(known))
+    if new:
+        (spark.createDataFrame([(n,) for n in new], "name string").coalesce(1)
+         .write.mode("append").parquet(f"{staging_root.rstrip('/')}/_columns/{topic}"))
+    return sorted(known + new)
+
+
 def _batches(spark: SparkSession, staging_root: str, topic: str) -> DataFrame:
     """All rows in the topic's folders, replaced ones too, with the batch partition."""
     path = f"{staging_root.rstrip('/')}/{topic}"
-    schema = schemas.staging_schema(topic).add(BATCH_PARTITION, "string")
+    schema = schemas.staging_schema(topic)
+    for name in added_columns(spark, staging_root, topic):
+        schema = schema.add(BROUGHT + name, "string")
+    schema = schema.add(BATCH_PARTITION, "string")
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(schema.fieldNames())
 
 
 def read_landed(spark: SparkSession, staging_root: str, topic: str) -> DataFrame:
-    """The landed staging table of a topic, in the staging shape."""
-    return _batches(spark, staging_root, topic).where(merges(spark, staging_root, topic).visible()).drop(BATCH_PARTITION)
+    """The landed staging table of a topic, in the staging shape, then the columns that messages brought."""
+    rows = _batches(spark, staging_root, topic).where(merges(spark, staging_root, topic).visible()).drop(BATCH_PARTITION)
+    return rows.withColumnsRenamed({BROUGHT + name: name for name in added_columns(spark, staging_root, topic)})
 
 
 def merge_days(spark: SparkSession, staging_root: str, topic: str, finished: bool = False) -> bool:
@@ -112,9 +138,10 @@ def merge_days(spark: SparkSession, staging_root: str, topic: str, finished: boo
 def create_staging_tables(spark: SparkSession, staging_root: str, database: str = "staging") -> list[str]:
     """Make the three event tables readable by name, as ``<database>.<topic>``; returns the names.
 
-    Each is a view of the topic's folder with the declared columns and types.  It shows
-    every landed row, new batches at once, and needs no partition to be registered.
-    Running this again changes no row; after a merge it lets the view read the merged files.
+    Each is a view of the topic's folder with the declared columns and types, then the
+    columns that messages brought.  It shows every landed row, new batches at once, and
+    needs no partition to be registered.  Running this again changes no row; it lets the
+    view read merged files after a merge, and show columns that came since.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
@@ -124,14 +151,31 @@ def create_staging_tables(spark: SparkSession, staging_root: str, database: str
         stored = [f.name for f in schema.fields if f.name not in schemas.PARTITION_COLUMNS]
         # An empty file makes the folder readable before anything has landed.
         no_day = "/".join(f"{c}={NO_VALUE}" for c in schemas.PARTITION_COLUMNS)
-        spark.createDataFrame([], schema).select(*stored).write.mode("ignore").parquet(f"{path}/{no_day}/{BATCH_PARTITION}=created")
-        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{topic}` AS SELECT {columns} FROM parquet.`{path}` "
+        brought = added_columns(spark, staging_root, topic)
+        empty = spark.createDataFrame([], schema).select(*stored, *(F.lit("").alias(BROUGHT + name) for name in brought))
+        empty.write.mode("ignore").parquet(f"{path}/{no_day}/{BATCH_PARTITION}=created{len(brought) or ''}")
+        columns = ", ".join([*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields),
+                             *(f"`{BROUGHT}{name}` AS `{name}`" for name in brought)])
+        # Files differ in their columns once messages brought some.
+        options = "WITH ('mergeSchema' = 'true') " if brought else ""
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{topic}` AS SELECT {columns} FROM parquet.`{path}` {options}"
                   f"WHERE {merges(spark, staging_root, topic).visible()}")
         names.append(f"{database}.{topic}")
     return names
 
 
+def filled_columns(spark: SparkSession, staging_root: str, tables: dict[str, str]) -> DataFrame:
+    """Every column of the staging ``tables`` (topic: name), whether messages brought it, and its rows with a value."""
+    out = None
+    for topic, name in tables.items():
+        brought, rows = set(added_columns(spark, staging_root, topic)), spark.table(name)
+        columns = F.array(*(F.struct(F.lit(c.lower()).alias("column_name"), F.lit(c in brought).alias("added"),
+                                     F.count(f"`{c}`").alias("filled")) for c in rows.columns))
+        part = rows.agg(columns.alias("columns")).select(F.lit(topic).alias("table_name"), F.inline("columns"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def day_sizes(spark: SparkSession, staging_root: str, topics=schemas.TOPICS) -> DataFrame:
     """Rows and data files of every day (null: rows without a time) of the staging tables."""
     parts = [read_landed(spark, staging_root, topic)

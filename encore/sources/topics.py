@@ -75,12 +75,28 @@ def field_columns(topic: str, m: Column) -> list[Column]:
     return cols
 
 
-def parse_messages(messages: DataFrame, topic: str, keep=()) -> DataFrame:
-    """Parse one topic's messages into (part_no, msg_offset, declared fields, columns to ``keep``)."""
+def unknown_fields(topic: str, m: Column) -> Column:
+    """Fields of the parsed map ``m`` that the topic's staging table does not declare.
+
+    An array of (name, value), names in lower case.  Keys with other characters than
+    ASCII letters, digits and underscores are no column names and are left out.  Values are
+    JSON text, with fractions as doubles are written; a JSON null is NULL.
+    """
+    declared = [f.name.lower() for f in schemas.staging_schema(topic).fields]
+    named = F.filter(F.map_entries(m), lambda e: e["key"].rlike(r"\A[A-Za-z0-9_]+\z") & ~F.lower(e["key"]).isin(declared))
+    return F.transform(named, lambda e: F.struct(F.lower(e["key"]).alias("name"), e["value"].alias("value")))
+
+
+def parse_messages(messages: DataFrame, topic: str, keep=(), unknown: str | None = None) -> DataFrame:
+    """Parse one topic's messages into (part_no, msg_offset, declared fields, columns to ``keep``).
+
+    ``unknown`` names a further column for the fields that are not declared.
+    """
     parsed = (messages.where(F.col("topic") == topic)
               .select("part_no", "msg_offset", *keep, message_map(F.col("value")).alias("m"))
               .where(F.col("m").isNotNull()))
-    return parsed.select("part_no", "msg_offset", *field_columns(topic, F.col("m")), *keep)
+    others = [unknown_fields(topic, F.col("m")).alias(unknown)] if unknown else []
+    return parsed.select("part_no", "msg_offset", *field_columns(topic, F.col("m")), *keep, *others)
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
@@ -113,10 +129,10 @@ def backlog_summary(messages: DataFrame) -> DataFrame:
 
 
 def enrich_events(parsed: DataFrame, topic: str, processed_time: Column | None = None,
-                  literal_event_time: bool = False) -> DataFrame:
+                  literal_event_time: bool = False, keep=()) -> DataFrame:
     """Parsed fields in the topic's sink shape: every field kept, text repaired for the
     listen and page-view topics, then ``ts_timestamp, year_, month_, day_, hour_,
-    processed_time`` appended (``ts`` stays epoch milliseconds).
+    processed_time`` and the columns to ``keep`` appended (``ts`` stays epoch milliseconds).
 
     ``processed_time`` defaults to the current time at millisecond precision
     (one value per query or micro-batch); tests may inject a fixed value.
@@ -131,27 +147,27 @@ def enrich_events(parsed: DataFrame, topic: str, processed_time: Column | None =
                              "song": repair_text_column("song")})
     event_time = epoch_millis_to_timestamp("ts", literal_event_time)
     fields = [F.col(name) for name, _ in schemas.WIRE_FIELDS[topic]]
-    return df.select(*fields, event_time.alias("ts_timestamp"), processed_time.alias("processed_time")).select(
+    return df.select(*fields, event_time.alias("ts_timestamp"), processed_time.alias("processed_time"), *keep).select(
         *fields, "ts_timestamp",
         F.year("ts_timestamp").alias("year_"), F.month("ts_timestamp").alias("month_"),
-        F.dayofmonth("ts_timestamp").alias("day_"), F.hour("ts_timestamp").alias("hour_"), "processed_time")
+        F.dayofmonth("ts_timestamp").alias("day_"), F.hour("ts_timestamp").alias("hour_"), "processed_time", *keep)
 
 
-def conform_staging(enriched: DataFrame, topic: str) -> DataFrame:
+def conform_staging(enriched: DataFrame, topic: str, keep=()) -> DataFrame:
     """Sink shape to the staging table shape: ``ts`` as the event time, parts without the
     underscore, the listen session column spelled ``sessionid``, declared types."""
     renamed = {"ts": "ts_timestamp", "year": "year_", "month": "month_", "day": "day_",
                "hour": "hour_", "sessionid": "sessionId"}
     target = schemas.staging_schema(topic)
     return enriched.select(*[F.col(renamed.get(f.name, f.name)).cast(f.dataType).alias(f.name)
-                             for f in target.fields])
+                             for f in target.fields], *keep)
 
 
 def enrich(parsed: DataFrame, topic: str, processed_time: Column | None = None,
-           literal_event_time: bool = False) -> DataFrame:
+           literal_event_time: bool = False, keep=()) -> DataFrame:
     """Parsed fields straight to the staging shape (:func:`enrich_events`, then
     :func:`conform_staging`)."""
-    return conform_staging(enrich_events(parsed, topic, processed_time, literal_event_time), topic)
+    return conform_staging(enrich_events(parsed, topic, processed_time, literal_event_time, keep), topic, keep)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

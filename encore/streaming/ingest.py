@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.session import spread
-from encore.sources.staging import BATCH_PARTITION, read_landed
+from encore.sources.staging import BATCH_PARTITION, BROUGHT, add_columns, read_landed
 from encore.sources.topics import enrich, parse_messages, topic_stream
 
 
@@ -40,40 +40,58 @@ def query_scope(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(stored)["id"].replace("-", "")
 
 
-def transform_topic(batch: DataFrame, topic: str, processed_time=None) -> DataFrame:
+def transform_topic(batch: DataFrame, topic: str, processed_time=None, unknown: str | None = None) -> DataFrame:
     """Parse, repair and enrich one topic's messages of a micro-batch into the staging shape.
 
     The landing time is ``processed_time``, else the batch's column of that name.
+    ``unknown`` names a further column for the fields that the staging table does not declare.
     """
     if processed_time is None and "processed_time" in batch.columns:
         processed_time = F.col("processed_time")
-    parsed = parse_messages(batch, topic, keep=[c for c in ("processed_time",) if c in batch.columns])
-    return enrich(parsed.drop("part_no", "msg_offset"), topic, processed_time)
+    parsed = parse_messages(batch, topic, keep=[c for c in ("processed_time",) if c in batch.columns],
+                            unknown=unknown)
+    return enrich(parsed.drop("part_no", "msg_offset"), topic, processed_time, keep=[unknown] if unknown else [])
 
 
 class TopicLanding:
     """``foreachBatch`` handler writing each topic of a micro-batch to its staging table.
 
     ``on_written(topic, batch_id)`` is called after each table write; it lets a
-    caller observe progress (or stop the job at a chosen point).
+    caller observe progress (or stop the job at a chosen point).  With ``new_columns``,
+    each field that a topic's table lacks becomes a text column of it; fields that differ
+    only in case share one.  Names are gathered on the driver, as a table's columns are.
     """
 
     def __init__(self, staging_root: str, checkpoint: str, topics=schemas.TOPICS,
-                 on_written: Callable[[str, int], None] | None = None, processed_time=None):
+                 on_written: Callable[[str, int], None] | None = None, processed_time=None,
+                 new_columns: bool = False):
         self.staging_root = staging_root.rstrip("/")
         self.checkpoint = checkpoint
         self.topics = list(topics)
         self.on_written = on_written
         self.processed_time = processed_time
+        self.new_columns = new_columns
+
+    def with_new_columns(self, batch: DataFrame, topic: str) -> DataFrame:
+        """The topic's rows of a batch, with a column for every field that messages ever brought."""
+        rows = transform_topic(batch, topic, self.processed_time, unknown="unknown")
+        names = {r["name"] for r in rows.select(F.explode("unknown.name").alias("name")).distinct().collect()}
+        brought = add_columns(batch.sparkSession, self.staging_root, topic, names)
+
+        def value(name: str):
+            same = F.filter("unknown", lambda f: (f["name"] == name) & f["value"].isNotNull())
+            return F.try_element_at(same, F.lit(1))["value"]
+
+        return rows.select("*", *(value(name).alias(BROUGHT + name) for name in brought)).drop("unknown")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
         try:
             tag = f"{query_scope(batch.sparkSession, self.checkpoint)}-{batch_id:012d}"
             for topic in self.topics:
-                out = transform_topic(batch, topic, self.processed_time).withColumn(
-                    BATCH_PARTITION, F.lit(tag))
-                (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                out = (self.with_new_columns(batch, topic) if self.new_columns
+                       else transform_topic(batch, topic, self.processed_time))
+                (out.withColumn(BATCH_PARTITION, F.lit(tag)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(*schemas.PARTITION_COLUMNS, BATCH_PARTITION)
                  .parquet(f"{self.staging_root}/{topic}"))
                 if self.on_written is not None:
@@ -85,17 +103,18 @@ class TopicLanding:
 def start_ingest(spark: SparkSession, source: dict, staging_root: str, checkpoint: str,
                  topics=schemas.TOPICS, trigger: dict | None = None,
                  on_written: Callable[[str, int], None] | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
+                 query_name: str | None = None, new_columns: bool = False) -> StreamingQuery:
     """Start the multi-topic landing query and return its handle.
 
     ``source`` is passed to :func:`topic_stream` (Kafka options or a backlog
     folder).  ``trigger`` defaults to a 10-second processing-time trigger;
-    ``{"availableNow": True}`` drains what is available and stops.
+    ``{"availableNow": True}`` drains what is available and stops.  ``new_columns``
+    lets fields that the staging tables do not declare become columns of them.
     """
     # The stream's clock stands still within a batch, also when the batch is repeated after a stop.
     stream = (topic_stream(spark, source).where(F.col("topic").isin(list(topics)))
               .withColumn("processed_time", F.date_trunc("millisecond", F.current_timestamp())))
-    handler = TopicLanding(staging_root, checkpoint, topics, on_written)
+    handler = TopicLanding(staging_root, checkpoint, topics, on_written, new_columns=new_columns)
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "10 seconds"})))

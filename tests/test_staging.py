@@ -6,18 +6,19 @@ import pytest
 
 from encore import schemas
 from encore.sources import staging
-from encore.sources.staging import create_staging_tables, day_sizes, merge_days, read_landed
+from encore.sources.staging import create_staging_tables, day_sizes, filled_columns, merge_days, read_landed
 from encore.streaming.ingest import start_ingest
 
 DAY = 86_400_000
 
 
-def land(spark, folder, texts):
+def land(spark, folder, texts, **options):
     """Land each list of messages as a batch of its own, with one landing query that goes on where it stopped."""
     for batch in texts:
         rows = [("listen_events", 0, i, dt.datetime(2025, 3, 1), bytearray(t.encode())) for i, t in enumerate(batch)]
         spark.createDataFrame(rows, schemas.TOPIC_MESSAGES).coalesce(1).write.mode("append").parquet(f"{folder}/in")
-        start_ingest(spark, {"path": f"{folder}/in"}, f"{folder}/staging", f"{folder}/ck", trigger={"availableNow": True}).awaitTermination()
+        start_ingest(spark, {"path": f"{folder}/in"}, f"{folder}/staging", f"{folder}/ck", trigger={"availableNow": True},
+                     **options).awaitTermination()
 
 
 def play(day, song):
@@ -85,3 +86,38 @@ def test_a_merge_that_stops_before_its_end_changes_nothing(spark, tmp_path, monk
     assert merge_days(spark, root, "listen_events", finished=True)
     assert rows(read_landed(spark, root, "listen_events")) == before
     assert sizes(spark, root) == {3: (2, 1), 5: (1, 1)}
+
+
+def test_unknown_fields_become_columns(spark, tmp_path):
+    """Columns come with later batches, survive a merge, and earlier files stay as they are."""
+    root, database = f"{tmp_path}/staging", "staging_columns_test"
+
+    def land_all(batch):
+        land(spark, tmp_path, [batch], new_columns=True)
+        create_staging_tables(spark, root, database=database)
+
+    land(spark, tmp_path, [[play(0, "a")]])
+    files = set(tmp_path.glob("staging/listen_events/**/*.parquet"))
+    land_all(['{"song":"b","Mood":"","SESSIONID":"7","bad key":1,"gone":null,"ingest_batch":"x"}', "[1]",
+              '{"song":"c","mood":null,"MOOD":1.5,"hour":9}', '{"song":"d","deep":{"a": [1]}}'])
+    land_all(['{"song":"e","mood":"calm","extra_1":true}'])
+    assert files <= set(tmp_path.glob("staging/listen_events/**/*.parquet"))
+
+    brought = ["deep", "extra_1", "gone", "ingest_batch", "mood"]
+    want = {"a": (None,) * 5, "b": (None, None, None, "x", ""), "c": (None, None, None, None, "1.5"),
+            "d": ('{"a":[1]}', None, None, None, None), "e": (None, "true", None, None, "calm")}
+
+    def check():
+        for table in (spark.table(f"{database}.listen_events"), read_landed(spark, root, "listen_events")):
+            assert table.columns == schemas.LISTEN_EVENTS.fieldNames() + brought
+            got = {r.song: tuple(r[c] and r[c].replace(" ", "") for c in brought) for r in table.collect()}
+            assert got == want
+
+    check()
+    assert merge_days(spark, root, "listen_events", finished=True)
+    create_staging_tables(spark, root, database=database)
+    check()
+    counts = {r.column_name: (r.added, r.filled) for r in filled_columns(
+        spark, root, {"listen_events": f"{database}.listen_events"}).collect()}
+    assert counts["mood"] == (True, 3) and counts["gone"] == (True, 0) and counts["song"] == (False, 5)
+    assert spark.table(f"{database}.auth_events").columns == schemas.AUTH_EVENTS.fieldNames()
