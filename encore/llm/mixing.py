@@ -24,6 +24,7 @@ BLOCK_WORDS = 64
 SLOTS_PER_SHARD = 1 << 20
 MOST_REPEATS = 3
 CHUNKS = 4096
+SLOTS_PER_ROW = 1 << 16
 WEIGHTS = (1, 2, 3)
 
 
@@ -139,10 +140,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
         "s string, source_no int, source_size long, target double, take long, blocks long")
     placed = saved(lay_out(sized).join(plan, F.expr("source <=> s")).drop("s"), "document-places")
 
-    shards = spark.createDataFrame(draw_shards(slots, slots_per_shard, seed),
-                                   "shard int, source_no int, first long, n long")
-    drawn = (shards.join(plan.drop("s", "target"), "source_no")
-             .withColumn("slot", F.explode(F.expr("sequence(first, first + n - 1)")))
+    draws = draw_shards(slots, slots_per_shard, seed)
+    shards = spark.createDataFrame(draws, "shard int, source_no int, first long, n long")
+    # Short runs of slots are dealt to many tasks before each slot becomes a row.
+    runs = (shards.withColumn("run", F.explode(F.expr(f"sequence(first, first + n - 1, {SLOTS_PER_ROW})")))
+            .repartition(min(CHUNKS, sum(n // SLOTS_PER_ROW + 1 for *_, n in draws) or 1), "source_no", "run"))
+    drawn = (runs.join(F.broadcast(plan.drop("s", "target")), "source_no")
+             .withColumn("slot", F.explode(F.expr(f"sequence(run, least(run + {SLOTS_PER_ROW}, first + n) - 1)")))
              .withColumn("block", block_of_slot("slot", F.expr(f"source_size div {block_words}"), "blocks", "source_no"))
              # words of this epoch that are still to be taken when the slot begins
              .withColumn("room", F.expr(f"take - (slot div blocks) * source_size - (slot % blocks) * {block_words}"))
