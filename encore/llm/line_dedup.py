@@ -11,15 +11,17 @@ size, so it travels with the expression that orders a line's words.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.storage import saved
+from encore.llm import storage
 from encore.session import read_table
 
+saved = partial(storage.saved, free_shuffle=True)
+
 BUCKETS = 1 << 18
 #: Candidate pairs are searched for one slice of the words after another, so that little lies on disk at once.
 SLICES = 4

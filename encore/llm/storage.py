@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame
 from encore.session import new_run_folder
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+FREE_SHUFFLE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame, name: str, free_shuffle: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then start from files instead of repeating the work, also
-    after an executor is lost.
+    after an executor is lost.  With ``free_shuffle`` the write's own shuffle files are
+    removed as soon as it ends, and not only when the driver's memory is next cleared.
     """
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_run_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLE)
+    conf.set(FREE_SHUFFLE, "true" if free_shuffle else before)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLE, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
