@@ -27,7 +27,8 @@ BUCKETS = 1 << 18
 SLICES = 4
 #: Prefix words by which a line first meets the earliest line that has them.
 FIRST_WORDS = 3
-WORDS = r"split(trim(BOTH ' \t\n\u000B\u000C\r' FROM {}), '[\\x20\\x09-\\x0D]+')"
+# Splitting at single blanks is much faster than at a pattern, so other white space becomes a blank first.
+WORDS = r"""array_remove(split(if({0} rlike '[\\x09-\\x0D]', translate({0}, '\t\n\u000B\u000C\r', '     '), {0}), ' '), '')"""
 # The first words of a set, as short hashes: chance matches only add pairs to verify.
 PREFIX = """transform(slice(words, 1, size(words) - int(ceil(size(words) * 4 / 5)) + 1),
     w -> cast((w & 4294967295) - 2147483648 as int))"""
