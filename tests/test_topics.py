@@ -69,3 +69,10 @@ def test_sink_shape_then_staging_shape(spark, sf0001):
     assert staged.schema == schemas.staging_schema("auth_events")
     row = staged.where(F.col("ts").isNotNull()).first()
     assert (row.year, row.month) == (row.ts.year, row.ts.month)
+
+
+def test_each_message_is_parsed_once(spark):
+    rows = [("auth_events", 0, 0, None, bytearray(b'{"ts":1,"userId":"7"}')), ("auth_events", 0, 1, None, bytearray(b"null"))]
+    parsed = topics.parse_messages(spark.createDataFrame(rows, schemas.TOPIC_MESSAGES), "auth_events")
+    assert [(r.ts, r.userId) for r in parsed.collect()] == [(1, 7)]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
