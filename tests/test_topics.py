@@ -76,3 +76,8 @@ def test_each_message_is_parsed_once(spark):
     parsed = topics.parse_messages(spark.createDataFrame(rows, schemas.TOPIC_MESSAGES), "auth_events")
     assert [(r.ts, r.userId) for r in parsed.collect()] == [(1, 7)]
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_names_of_unknown_fields_need_no_conversion(spark):
+    rows = [("auth_events", 0, n, None, bytearray(v)) for n, v in enumerate([b'{"TS":1,"Plan":null,"a b":2}', b'{"plan":3}', b"[]"])]
+    assert topics.unknown_names(spark.createDataFrame(rows, schemas.TOPIC_MESSAGES), "auth_events") == {"plan"}
