@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import uuid
+from collections import Counter
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from encore.plans.store import WarehouseStore
+from encore.plans.store import WarehouseStore, by_days
 from encore.plans.warehouse import read_model_inputs, refresh_warehouse
 from encore.session import shared_root
 from encore.sources.tables import seed_lookups_job
@@ -75,3 +79,14 @@ def test_a_change_rewrites_only_its_days(spark, tmp_path):
     assert store.clear_old_versions([("test_days", "plays")]) == 2
     assert spark.read.parquet(before["2025-03-02"]).count() == spark.read.parquet(before["2025-03-03"]).count() == 0
     assert names(store.read("test_days", "plays")) == ["C", "a", "b", "e", "f"]
+
+
+def test_rows_of_a_user_are_stored_side_by_side(spark):
+    hashes = [hashlib.md5(str(n).encode()).hexdigest() for n in range(3)]
+    keys = [*hashes, "É", "", None, hashes[0].upper(), "0123456789abcdef"]
+    rows = [(k, dt.datetime(2025, 1, 1, hour)) for hour in range(5) for k in keys]
+    moved = by_days(spark.createDataFrame(rows, "userKey string, ts timestamp").repartition(4), "ts").drop("event_day")
+    assert Counter(tuple(r) for r in moved.collect()) == Counter(rows)
+    for part in moved.rdd.glom().collect():
+        users = [r.userKey for r in part]
+        assert len([k for k, _ in groupby(users)]) == len(set(users))
