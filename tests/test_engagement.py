@@ -27,6 +27,14 @@ def test_recommendations_are_whole_and_unplayed(spark, tmp_path):
         assert len({r[1] for r in rows}) == len(rows) and [r[2] for r in rows] == sorted((r[2] for r in rows), reverse=True)
 
 
+def test_candidates_are_shuffled_once_and_as_numbers(spark, sf0001, tmp_path):
+    listens, songs, _ = read_model_inputs(spark, sf0001)
+    offered = engagement.recommend_songs(listens, dim_songs(songs), str(tmp_path))
+    plan = offered._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan and "artistName" not in plan
+    assert plan.count("REPARTITION_BY_COL") == 1
+
+
 def test_recommendations_hit_later_plays(spark, sf001):
     """Among users who play on in the topic backlog, hits come near those of the most played songs."""
     from encore.sources.topics import parse_listen_events_job
