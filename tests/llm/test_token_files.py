@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from encore.llm import token_files
+from encore.llm.storage import rows_per_batch, saved
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,26 @@ def test_sequences_have_equal_length_and_random_access(spark, vocabulary, tmp_pa
 def test_no_documents(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_files.tokenize(docs, vocabulary).count() == 0
+
+
+def test_copied_ids_do_not_keep_the_tokens(tmp_path):
+    batch = pa.record_batch({"doc_id": pa.array([1, None, 3]), "tokens": [b"x" * 1_000_000] * 3})
+    with pa.OSFile(f"{tmp_path}/batch", "wb") as sink, pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    del batch
+    before = pa.total_allocated_bytes()
+    with pa.OSFile(f"{tmp_path}/batch") as source:
+        ids = token_files.copied(pa.ipc.open_stream(source).read_next_batch().column("doc_id"))
+    assert ids.to_pylist() == [1, None, 3]
+    assert pa.total_allocated_bytes() - before < 10_000
+
+
+def test_large_rows_reach_python_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    with rows_per_batch(spark, 1000):
+        found = saved(spark.range(0, 4500, 1, 1).mapInArrow(sizes, "n long"), "batch-sizes")
+    assert sorted(r.n for r in found.collect()) == [500, 1000, 1000, 1000, 1000]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
