@@ -6,9 +6,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.text_repair import repair_string
+from encore.session import spread
 from encore.sources import topics
 
 
@@ -81,3 +83,17 @@ def test_each_message_is_parsed_once(spark):
 def test_names_of_unknown_fields_need_no_conversion(spark):
     rows = [("auth_events", 0, n, None, bytearray(v)) for n, v in enumerate([b'{"TS":1,"Plan":null,"a b":2}', b'{"plan":3}', b"[]"])]
     assert topics.unknown_names(spark.createDataFrame(rows, schemas.TOPIC_MESSAGES), "auth_events") == {"plan"}
+
+
+def test_rows_of_one_row_group_are_spread(spark, tmp_path):
+    """Spark cuts a file into a piece per core, of which one gets all rows of a row group."""
+    path, cost = str(tmp_path / "backlog"), "spark.sql.files.openCostInBytes"
+    spark.range(100_000).coalesce(1).write.parquet(path)
+    usual = spark.conf.get(cost)
+    spark.conf.set(cost, "1")
+    try:
+        df = spread(spark.read.parquet(path))
+        used = df.select(F.spark_partition_id().alias("part")).distinct().count()
+    finally:
+        spark.conf.set(cost, usual)
+    assert used == spark.sparkContext.defaultParallelism
