@@ -93,3 +93,14 @@ def test_large_rows_reach_python_few_at_a_time(spark):
         found = saved(spark.range(0, 4500, 1, 1).mapInArrow(sizes, "n long"), "batch-sizes")
     assert sorted(r.n for r in found.collect()) == [500, 1000, 1000, 1000, 1000]
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
+def test_words_of_many_texts_are_encoded_once(vocabulary, monkeypatch):
+    # Numbers spelled in letters, made up for the test.
+    texts = [" ".join("".join(chr(97 + int(d)) for d in str(n)) for n in range(i, i + 10_000)) for i in range(0, 120_000, 10_000)]
+    encoder, asked = token_files.WordEncoder(vocabulary), []
+    usual = encoder.plain_ids
+    monkeypatch.setattr(encoder, "plain_ids", lambda word: asked.append(word) or usual(word))
+    first = [encoder.encode(pa.array([t.encode()]), 2) for t in texts]
+    assert [encoder.encode(pa.array([t.encode()]), 2) for t in texts] == first
+    assert len(asked) == len(set(asked)) == 120_000
